@@ -1,14 +1,21 @@
 """One function per named job: ``job(spark, tables_dir) -> DataFrame``.
 
 ``tables_dir`` is a folder holding the input tables as ``<name>.parquet``.
-Each job builds one lazy plan; the caller decides what to do with it.
+Each job builds one lazy plan over the whole tables; the caller decides what
+to do with it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollcall.operators import candidates as cand
+from rollcall.operators import entities as ent
+from rollcall.operators import registry as reg
+from rollcall.operators import schools as sch
+from rollcall.plans import dashboard as dash
 from rollcall.plans import hierarchy as hier
+from rollcall.plans import reports as rep
 from rollcall.plans.exam import ExamData
 
 
@@ -16,7 +23,223 @@ def _data(spark: SparkSession, root: str) -> ExamData:
     return ExamData(spark, root)
 
 
+def _report(d: ExamData) -> DataFrame:
+    return hier.hierarchy_report(d.expanded, d.years, d.counties, d.capital_county)
+
+
+# Flagship -------------------------------------------------------------------
+
 def hierarchy_report(spark: SparkSession, root: str) -> DataFrame:
-    """Flagship: per year, every entity with attendance, mean, top shares, bins."""
+    """Per year, every entity with attendance, mean, top shares and bins."""
+    return _report(_data(spark, root))
+
+
+# Registry -------------------------------------------------------------------
+
+def read_registry(spark: SparkSession, root: str) -> DataFrame:
+    """Registry lines after the preamble with a numeric code, typed."""
+    return reg.read_registry(_data(spark, root).registry)
+
+
+def normalize_localities(spark: SparkSession, root: str) -> DataFrame:
+    """Capital sector lines with the capital's name stripped from locality and village."""
+    lines = reg.read_registry(_data(spark, root).registry)
+    return reg.normalize_localities(lines).select("year", "line_no", "locality", "village")
+
+
+def classify_schools(spark: SparkSession, root: str) -> DataFrame:
+    """High school or other school for every registry line, from its name."""
+    lines = reg.read_registry(_data(spark, root).registry)
+    return reg.classify_schools(lines).select("year", "line_no", "school_type")
+
+
+def load_registry(spark: SparkSession, root: str) -> DataFrame:
+    """One typed school per (year, school_id)."""
+    return _data(spark, root).registry_schools
+
+
+def quarantine_registry(spark: SparkSession, root: str) -> DataFrame:
+    """Registry lines the school load rejects, with the reason."""
+    return reg.quarantine_registry(_data(spark, root).registry)
+
+
+def check_school_keys(spark: SparkSession, root: str) -> DataFrame:
+    """School codes listed on more than one line of a year."""
+    return reg.check_school_keys(_data(spark, root).registry)
+
+
+# Candidates -----------------------------------------------------------------
+
+def read_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Every published record, typed, repeats and corrections kept."""
+    return cand.read_candidates(_data(spark, root).raw_candidates)
+
+
+def resolve_appeals(spark: SparkSession, root: str) -> DataFrame:
+    """Effective subject marks of every record."""
+    return cand.resolve_appeals(_data(spark, root).raw_candidates)
+
+
+def audit_appeals(spark: SparkSession, root: str) -> DataFrame:
+    """Records whose appeal and final marks disagree."""
+    return cand.audit_appeals(_data(spark, root).raw_candidates)
+
+
+def load_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """One clean row per candidate and year."""
+    return _data(spark, root).clean
+
+
+def present_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Clean candidates with a positive score."""
+    return cand.present_candidates(_data(spark, root).clean)
+
+
+def quarantine_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Records the candidate load leaves out, with the reason."""
     d = _data(spark, root)
-    return hier.hierarchy_report(d.expanded, d.years, d.counties, d.capital_county)
+    return cand.quarantine_candidates(d.raw_candidates, d.candidate_state)
+
+
+def check_candidate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Candidate codes with several records in a year: repeats, corrections, conflicts."""
+    return cand.check_candidate_keys(_data(spark, root).raw_candidates)
+
+
+def candidate_lineage(spark: SparkSession, root: str) -> DataFrame:
+    """File and time of each clean candidate's kept record, and its record counts."""
+    return cand.candidate_lineage(_data(spark, root).raw_candidates)
+
+
+def correction_audit(spark: SparkSession, root: str) -> DataFrame:
+    """How later corrected records changed scores, per county."""
+    return cand.correction_audit(_data(spark, root).raw_candidates)
+
+
+# Schools --------------------------------------------------------------------
+
+def school_attendance(spark: SparkSession, root: str) -> DataFrame:
+    """Present and absent candidates per school code named by candidates."""
+    return _data(spark, root).attendance
+
+
+def remap_school_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Registry codes and the codes candidates use after the correction list."""
+    d = _data(spark, root)
+    return sch.remap_school_codes(d.registry_schools, d.code_mapping).select(
+        "year", "registry_id", "school_id")
+
+
+def append_schools(spark: SparkSession, root: str) -> DataFrame:
+    """Corrected registry schools plus the hand-entered additions."""
+    return _data(spark, root).corrected_schools
+
+
+def attach_attendance(spark: SparkSession, root: str) -> DataFrame:
+    """Present and absent counts on every corrected school, orphans included."""
+    d = _data(spark, root)
+    return sch.attach_attendance(d.corrected_schools, d.attendance).select(
+        "year", "school_id", "present", "absent")
+
+
+def find_orphan_schools(spark: SparkSession, root: str) -> DataFrame:
+    """Corrected schools that no candidate of the year names."""
+    d = _data(spark, root)
+    return sch.find_orphan_schools(d.corrected_schools, d.attendance).select(
+        "year", "school_id", "county", "name")
+
+
+def prune_orphan_schools(spark: SparkSession, root: str) -> DataFrame:
+    """Corrected schools that some candidate of the year names."""
+    d = _data(spark, root)
+    return sch.prune_orphan_schools(d.corrected_schools, d.attendance).select(
+        *sch.SCHOOL_COLUMNS)
+
+
+def ingest_year(spark: SparkSession, root: str) -> DataFrame:
+    """The edition's school table with attendance."""
+    return _data(spark, root).schools
+
+
+def tag_environment(spark: SparkSession, root: str) -> DataFrame:
+    """Each candidate urban or rural by its school; unknown schools count as urban."""
+    d = _data(spark, root)
+    return ent.tag_environment(d.clean, d.schools).select("year", "candidate_id", "environment")
+
+
+def enrich_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Candidates of known schools with the school's attributes."""
+    d = _data(spark, root)
+    return ent.enrich_candidates(d.clean, d.schools)
+
+
+# Hierarchy ------------------------------------------------------------------
+
+def label_entities(spark: SparkSession, root: str) -> DataFrame:
+    """Key, level, label and environment of every report entity."""
+    d = _data(spark, root)
+    return rep.label_entities(d.expanded, d.years, d.counties, d.capital_county)
+
+
+def hierarchy_attendance(spark: SparkSession, root: str) -> DataFrame:
+    """Present and absent counts of every entity."""
+    d = _data(spark, root)
+    return rep.hierarchy_attendance(d.expanded, d.years)
+
+
+def hierarchy_means(spark: SparkSession, root: str) -> DataFrame:
+    """Mean score of present candidates of every entity."""
+    return rep.hierarchy_means(_data(spark, root).expanded)
+
+
+def score_frequencies(spark: SparkSession, root: str) -> DataFrame:
+    """Present candidates per entity and exact score."""
+    return rep.score_frequencies(_data(spark, root).expanded)
+
+
+def score_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Long-form half-point histogram per entity."""
+    return rep.score_histogram(_data(spark, root).expanded)
+
+
+def pivot_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """The 19 zero-filled bin columns per entity."""
+    d = _data(spark, root)
+    return rep.pivot_histogram(d.expanded, d.years)
+
+
+def top_share(spark: SparkSession, root: str) -> DataFrame:
+    """Cutoff and mean of the best 10, 25 and 50 percent per entity."""
+    return rep.top_share(_data(spark, root).expanded)
+
+
+def entity_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Number of report entities per year."""
+    d = _data(spark, root)
+    return rep.entity_counts(rep.label_entities(d.expanded, d.years, d.counties,
+                                                d.capital_county))
+
+
+# Dashboard ------------------------------------------------------------------
+
+def attendance_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Attendance percentage of every entity."""
+    return dash.attendance_rate(
+        hierarchy_attendance(spark, root))
+
+
+def score_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Each bin's share of present candidates, 19 rows per entity."""
+    return dash.score_distribution(_report(_data(spark, root)))
+
+
+def dashboard_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard's figures for the selected entities."""
+    d = _data(spark, root)
+    return dash.dashboard_summary(_report(d), d.selection)
+
+
+def compare_entities(spark: SparkSession, root: str) -> DataFrame:
+    """Selected entities and metrics in long form."""
+    d = _data(spark, root)
+    return dash.compare_entities(_report(d), d.selection)

@@ -119,12 +119,12 @@ def _sql_zero(expr: str) -> str:
     return f"CASE WHEN coalesce(c.present, 0) = 0 THEN 0.0 ELSE CAST({expr} AS DOUBLE) / 100 END"
 
 
-# Reference SQL (DuckDB) of the hierarchy report.
-HIERARCHY_REPORT_SQL = (
-    "WITH " + ",".join([
-        CLEAN_CANDIDATES_SQL, REGISTRY_SCHOOLS_SQL, SCHOOLS_SQL, ENRICHED_SQL,
-        ENTITY_STATISTICS_SQL,
-    ]) + """
+# Reference SQL (DuckDB): the common table expressions behind the report,
+# ending with ``hierarchy_report``.
+HIERARCHY_CTES = ",".join([
+    CLEAN_CANDIDATES_SQL, REGISTRY_SCHOOLS_SQL, SCHOOLS_SQL, ENRICHED_SQL, ENTITY_STATISTICS_SQL,
+    """
+hierarchy_report AS (
 SELECT e.year, e.level, e.key, e.label, e.environment,
   coalesce(c.present, 0) AS present, coalesce(c.absent, 0) AS absent,
   """ + _sql_zero(_sql_half_up("c.sum_cents", "c.present")) + """ AS mean,
@@ -134,4 +134,7 @@ SELECT e.year, e.level, e.key, e.label, e.environment,
 FROM entity_labels e
 LEFT JOIN entity_counts c ON e.year = c.year AND e.level = c.level AND e.key = c.key
 LEFT JOIN entity_shares s ON e.year = s.year AND e.level = s.level AND e.key = s.key
-""")
+)"""])
+
+# Reference SQL (DuckDB) of the hierarchy report.
+HIERARCHY_REPORT_SQL = "WITH " + HIERARCHY_CTES + "\nSELECT * FROM hierarchy_report"
