@@ -13,8 +13,10 @@ from rollcall.operators import candidates as cand
 from rollcall.operators import entities as ent
 from rollcall.operators import registry as reg
 from rollcall.operators import schools as sch
+from rollcall.plans import analysis as ana
 from rollcall.plans import dashboard as dash
 from rollcall.plans import hierarchy as hier
+from rollcall.plans import regional as regi
 from rollcall.plans import reports as rep
 from rollcall.plans.exam import ExamData
 
@@ -243,3 +245,125 @@ def compare_entities(spark: SparkSession, root: str) -> DataFrame:
     """Selected entities and metrics in long form."""
     d = _data(spark, root)
     return dash.compare_entities(_report(d), d.selection)
+
+
+# Regional report ------------------------------------------------------------
+
+def _regional(d: ExamData) -> DataFrame:
+    return regi.regional_report(d.counts, d.schools, d.years, d.counties, d.capital_county)
+
+
+def regional_report(spark: SparkSession, root: str) -> DataFrame:
+    """Country and county report over all present candidates, unknown schools included."""
+    return _regional(_data(spark, root))
+
+
+def regional_means(spark: SparkSession, root: str) -> DataFrame:
+    """Present count and mean per country, county and their environment halves."""
+    d = _data(spark, root)
+    return regi.regional_means(d.counts, d.schools)
+
+
+def regional_absences(spark: SparkSession, root: str) -> DataFrame:
+    """Absences from the school table by the school's own county and environment."""
+    return regi.regional_absences(_data(spark, root).schools).select(
+        "year", "level", "key", "absent")
+
+
+def regional_top_share(spark: SparkSession, root: str) -> DataFrame:
+    """Top shares of the regional entities, with no one-row minimum."""
+    return regi.regional_top_share(_regional(_data(spark, root)))
+
+
+def reconcile_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Where the regional and hierarchy reports disagree."""
+    d = _data(spark, root)
+    return regi.reconcile_reports(_regional(d), _report(d))
+
+
+# Analyses -------------------------------------------------------------------
+
+def county_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Counties ranked by mean score and by attendance."""
+    return ana.county_ranking(_report(_data(spark, root)))
+
+
+def environment_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Urban minus rural mean per county and for the country."""
+    return ana.environment_gap(_report(_data(spark, root)))
+
+
+def year_over_year(spark: SparkSession, root: str) -> DataFrame:
+    """Attendance and mean of each entity in both editions."""
+    return ana.year_over_year(_report(_data(spark, root)))
+
+
+def school_league_table(spark: SparkSession, root: str) -> DataFrame:
+    """Schools ranked within their county by mean score."""
+    d = _data(spark, root)
+    return ana.school_league_table(_report(d), d.schools)
+
+
+def check_report_invariants(spark: SparkSession, root: str) -> DataFrame:
+    """Violations of the report's laws; empty when consistent."""
+    return ana.check_report_invariants(_report(_data(spark, root)))
+
+
+def subject_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Half-point histogram of each subject's marks per county."""
+    return ana.subject_histogram(_data(spark, root).clean)
+
+
+def subject_means(spark: SparkSession, root: str) -> DataFrame:
+    """Mean mark per subject for every entity."""
+    d = _data(spark, root)
+    return ana.subject_means(d.clean, d.schools, d.expanded)
+
+
+def subject_top_share(spark: SparkSession, root: str) -> DataFrame:
+    """Top shares of each subject's marks for every entity."""
+    d = _data(spark, root)
+    return ana.subject_top_share(d.clean, d.schools)
+
+
+def appeal_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Appeals that changed marks, per county and subject."""
+    return ana.appeal_summary(_data(spark, root).clean)
+
+
+def cross_county_schools(spark: SparkSession, root: str) -> DataFrame:
+    """Schools with candidates from several county files."""
+    d = _data(spark, root)
+    return ana.cross_county_schools(d.enriched_counts, d.schools)
+
+
+def locality_environment_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Localities listing both urban and rural schools."""
+    return ana.locality_environment_conflicts(_data(spark, root).schools)
+
+
+def unknown_school_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Candidates of missing or unknown school codes, per county."""
+    d = _data(spark, root)
+    return ana.unknown_school_candidates(d.counts, d.schools)
+
+
+def school_type_report(spark: SparkSession, root: str) -> DataFrame:
+    """Statistics per county and school type, high schools against the rest."""
+    d = _data(spark, root)
+    return ana.school_type_report(d.counts, d.schools)
+
+
+def approx_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Score quantiles of every entity."""
+    return ana.approx_score_quantiles(_data(spark, root).expanded)
+
+
+def approx_top_share(spark: SparkSession, root: str) -> DataFrame:
+    """Top shares of every entity, from the bounded frequency table."""
+    return rep.top_share(_data(spark, root).expanded)
+
+
+def approx_distinct_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Records and estimated distinct candidate codes per county file and year."""
+    return ana.approx_distinct_candidates(_data(spark, root).raw_candidates)
