@@ -35,6 +35,18 @@ class ExamData:
         self.capital_prefix = capital_prefix
         self.capital_county = capital_county
 
+    @classmethod
+    def from_frames(cls, spark: SparkSession, *, registry: DataFrame, candidates: DataFrame,
+                    code_mapping: DataFrame, additions: DataFrame, counties: DataFrame,
+                    selection: DataFrame | None = None, **conventions) -> "ExamData":
+        """Build the pipeline over DataFrames instead of a tables folder."""
+        d = cls(spark, "", **conventions)
+        d.__dict__.update(registry=registry, raw_candidates=candidates, code_mapping=code_mapping,
+                          additions=additions, counties=counties)
+        if selection is not None:
+            d.__dict__["selection"] = selection
+        return d
+
     # inputs
     @cached_property
     def raw_candidates(self) -> DataFrame:
