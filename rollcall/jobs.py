@@ -26,7 +26,7 @@ def _data(spark: SparkSession, root: str) -> ExamData:
 
 
 def _report(d: ExamData) -> DataFrame:
-    return hier.hierarchy_report(d.expanded, d.years, d.counties, d.capital_county)
+    return hier.hierarchy_report(d.expanded, d.years, d.labels)
 
 
 # Flagship -------------------------------------------------------------------
@@ -179,8 +179,7 @@ def enrich_candidates(spark: SparkSession, root: str) -> DataFrame:
 
 def label_entities(spark: SparkSession, root: str) -> DataFrame:
     """Key, level, label and environment of every report entity."""
-    d = _data(spark, root)
-    return rep.label_entities(d.expanded, d.years, d.counties, d.capital_county)
+    return _data(spark, root).labels
 
 
 def hierarchy_attendance(spark: SparkSession, root: str) -> DataFrame:
@@ -217,9 +216,7 @@ def top_share(spark: SparkSession, root: str) -> DataFrame:
 
 def entity_counts(spark: SparkSession, root: str) -> DataFrame:
     """Number of report entities per year."""
-    d = _data(spark, root)
-    return rep.entity_counts(rep.label_entities(d.expanded, d.years, d.counties,
-                                                d.capital_county))
+    return rep.entity_counts(_data(spark, root).labels)
 
 
 # Dashboard ------------------------------------------------------------------

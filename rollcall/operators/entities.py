@@ -44,17 +44,11 @@ def _key_part(c: str) -> Column:
     return F.coalesce(F.col(c).cast("string"), F.lit(""))
 
 
-def expand_hierarchy(enriched: DataFrame, measures: dict[str, Column],
-                     by: tuple[str, ...] = ("cents",)) -> DataFrame:
-    """Aggregate rows into the six entity levels, plus the ``by`` columns.
+HIERARCHY_COLUMNS = ("year", "county", "environment", "locality", "school_id")
 
-    ``enriched`` has year, county, locality, environment, school_id,
-    school_name.  Returns year, level, key, the ``by`` columns, the
-    ``measures`` and the entity attributes ``_env`` (greatest school
-    environment of the group), ``_school_name`` and ``_set``.
-    """
-    by = list(by)
-    sets = [
+
+def _hierarchy_sets(by: list[str]) -> list[list[str]]:
+    return [
         ["year", *by],
         ["year", "environment", *by],
         ["year", "county", *by],
@@ -62,58 +56,80 @@ def expand_hierarchy(enriched: DataFrame, measures: dict[str, Column],
         ["year", "county", "locality", *by],
         ["year", "school_id", *by],
     ]
-    g = enriched.groupingSets(
-        sets, "year", "county", "environment", "locality", "school_id", *by
-    ).agg(
-        *[v.alias(k) for k, v in measures.items()],
-        F.max("environment").alias("_env"),
-        F.max("school_name").alias("_school_name"),
-        F.grouping("county").alias("_g_county"),
-        F.grouping("environment").alias("_g_env"),
-        F.grouping("locality").alias("_g_loc"),
-        F.grouping("school_id").alias("_g_school"),
-    )
+
+
+def _entity_columns() -> list[Column]:
+    """year, level, key and _set of a GROUPING SETS row over HIERARCHY_COLUMNS."""
 
     def has(c: str) -> Column:
-        return F.col(c) == 0
+        return F.grouping(c) == 0
 
-    level = (F.when(has("_g_school"), C.LEVEL_SCHOOL)
-             .when(has("_g_loc"), C.LEVEL_LOCALITY)
-             .when(has("_g_county"), C.LEVEL_COUNTY)
+    level = (F.when(has("school_id"), C.LEVEL_SCHOOL)
+             .when(has("locality"), C.LEVEL_LOCALITY)
+             .when(has("county"), C.LEVEL_COUNTY)
              .otherwise(C.LEVEL_COUNTRY))
-    key = (F.when(has("_g_school"), _key_part("school_id"))
-           .when(has("_g_loc"), F.concat(_key_part("county"), F.lit(":"), _key_part("locality")))
-           .when(has("_g_county") & has("_g_env"),
+    key = (F.when(has("school_id"), _key_part("school_id"))
+           .when(has("locality"), F.concat(_key_part("county"), F.lit(":"), _key_part("locality")))
+           .when(has("county") & has("environment"),
                  F.concat(_key_part("county"), F.lit(":"), _key_part("environment")))
-           .when(has("_g_county"), _key_part("county"))
-           .when(has("_g_env"), F.concat(F.lit(C.COUNTRY_KEY + ":"), _key_part("environment")))
+           .when(has("county"), _key_part("county"))
+           .when(has("environment"), F.concat(F.lit(C.COUNTRY_KEY + ":"), _key_part("environment")))
            .otherwise(F.lit(C.COUNTRY_KEY)))
     # Which of the six sets: 0 country, 1 country split, 2 county, 3 county split,
     # 4 locality, 5 school.
-    which = (F.when(has("_g_school"), 5).when(has("_g_loc"), 4)
-             .when(has("_g_county") & has("_g_env"), 3).when(has("_g_county"), 2)
-             .when(has("_g_env"), 1).otherwise(0))
-    return g.select(
-        "year", level.cast("int").alias("level"), key.alias("key"), *by,
-        *measures.keys(), "_env", "_school_name", which.alias("_set"),
-        F.col("county").alias("_county"), F.col("locality").alias("_locality"),
-    )
+    which = (F.when(has("school_id"), 5).when(has("locality"), 4)
+             .when(has("county") & has("environment"), 3).when(has("county"), 2)
+             .when(has("environment"), 1).otherwise(0))
+    return [level.cast("int").alias("level"), key.alias("key"), which.alias("_set")]
+
+
+def expand_hierarchy(enriched: DataFrame, measures: dict[str, Column],
+                     by: tuple[str, ...] = ("cents",)) -> DataFrame:
+    """Aggregate rows into the six entity levels, plus the ``by`` columns.
+
+    ``enriched`` has year, county, locality, environment and school_id.
+    Returns year, level, key, the ``by`` columns and the measures.  Measures
+    should be numeric so the aggregate stays a hash aggregate.
+    """
+    by = list(by)
+    g = enriched.groupingSets(_hierarchy_sets(by), *HIERARCHY_COLUMNS, *by).agg(
+        *[v.alias(k) for k, v in measures.items()], *_entity_columns())
+    return g.select("year", "level", "key", *by, *measures.keys())
+
+
+def hierarchy_attributes(counts: DataFrame, schools: DataFrame, years: DataFrame) -> DataFrame:
+    """Per entity the attributes its label needs: _set, _env, _school_name, _county, _locality.
+
+    Computed from the distinct (year, county, school) triples, so the string
+    aggregates run over a table the size of the school list.  Country rows
+    exist for every year.
+    """
+    s = schools.select(*KEY, "locality", "environment", F.col("name").alias("school_name"))
+    pairs = counts.select("year", "county", "school_id").distinct().join(s, KEY)
+    g = pairs.groupingSets(_hierarchy_sets([]), *HIERARCHY_COLUMNS).agg(
+        *_entity_columns(),
+        F.max("environment").alias("_env"),
+        F.max("school_name").alias("_school_name"),
+        F.max("county").alias("_county"),
+        F.max("locality").alias("_locality"))
+    attrs = g.select(*ENTITY, "_set", "_env", "_school_name", "_county", "_locality")
+    seeds = country_seeds(years).select(*ENTITY, "_set", "_env")
+    return (attrs.unionByName(seeds, allowMissingColumns=True)
+            .groupBy(*ENTITY)
+            .agg(*[F.max(c).alias(c) for c in ("_set", "_env", "_school_name", "_county",
+                                               "_locality")]))
 
 
-def entity_attributes(expanded: DataFrame, counties: DataFrame,
-                      capital: str = C.CAPITAL_COUNTY) -> DataFrame:
-    """Per entity: label and environment (aggregated over the ``by`` rows).
+def entity_labels(attributes: DataFrame, counties: DataFrame,
+                  capital: str = C.CAPITAL_COUNTY) -> DataFrame:
+    """Key, level, label and environment of every entity.
 
     ``counties`` is the fixed 42-row county list, so it is broadcast.
     """
     names = F.broadcast(counties.select(F.col("county").alias("_county"),
                                         F.col("county_name").alias("_cname")))
-    e = (expanded.groupBy(*ENTITY)
-         .agg(F.max("_set").alias("_set"), F.max("_env").alias("_env"),
-              F.max("_school_name").alias("_school_name"),
-              F.max("_county").alias("_county"), F.max("_locality").alias("_locality"))
-         .join(names, "_county", "left"))
-    return e.select(*ENTITY, *entity_label_columns())
+    return (attributes.join(names, "_county", "left")
+            .select(*ENTITY, *entity_label_columns(capital)))
 
 
 def entity_label_columns(capital: str = C.CAPITAL_COUNTY) -> list[Column]:

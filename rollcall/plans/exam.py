@@ -17,7 +17,13 @@ from rollcall import conventions as C
 from rollcall.operators import candidates as cand
 from rollcall.operators import registry as reg
 from rollcall.operators import schools as sch
-from rollcall.operators.entities import enrich_counts, expand_hierarchy
+from rollcall.operators.entities import (
+    enrich_counts,
+    entity_labels,
+    expand_hierarchy,
+    hierarchy_attributes,
+)
+from rollcall.session import materialize
 from rollcall.sources.tables import Tables
 
 
@@ -85,7 +91,9 @@ class ExamData:
 
     @cached_property
     def counts(self) -> DataFrame:
-        return sch.score_counts(self.clean)
+        """Score counts, written once to the checkpoint folder: every report reads
+        them, and they are small next to the candidate records behind them."""
+        return materialize(sch.score_counts(self.clean))
 
     @cached_property
     def attendance(self) -> DataFrame:
@@ -107,8 +115,9 @@ class ExamData:
 
     @cached_property
     def schools(self) -> DataFrame:
-        return sch.ingest_year(self.registry_schools, self.code_mapping, self.additions,
-                               self.attendance)
+        """The corrected school table, materialized: several branches join it."""
+        return materialize(sch.ingest_year(self.registry_schools, self.code_mapping,
+                                           self.additions, self.attendance))
 
     # hierarchy
     @cached_property
@@ -119,3 +128,9 @@ class ExamData:
     def expanded(self) -> DataFrame:
         """(year, level, key, cents, cnt) plus entity attributes, all six levels."""
         return expand_hierarchy(self.enriched_counts, {"cnt": F.sum("cnt")})
+
+    @cached_property
+    def labels(self) -> DataFrame:
+        """Key, level, label and environment of every hierarchy entity."""
+        attrs = hierarchy_attributes(self.counts, self.schools, self.years)
+        return entity_labels(attrs, self.counties, self.capital_county)

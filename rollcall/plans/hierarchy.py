@@ -16,12 +16,7 @@ from pyspark.sql import functions as F
 
 from rollcall import conventions as C
 from rollcall.operators.candidates import CLEAN_CANDIDATES_SQL
-from rollcall.operators.entities import (
-    ENRICHED_SQL,
-    ENTITY,
-    country_seeds,
-    entity_label_columns,
-)
+from rollcall.operators.entities import ENRICHED_SQL, ENTITY, country_seeds
 from rollcall.operators.registry import REGISTRY_SCHOOLS_SQL
 from rollcall.operators.schools import SCHOOLS_SQL
 from rollcall.operators.stats import mean_of, score_statistics, to_score_double
@@ -37,40 +32,26 @@ def seeded_frequencies(expanded: DataFrame, years: DataFrame) -> DataFrame:
     """The expanded frequency table plus empty country rows for every year."""
     seeds = country_seeds(years).select(
         "year", "level", "key", F.lit(None).cast("long").alias("cents"),
-        F.lit(0).cast("long").alias("cnt"), "_env", "_set")
-    return expanded.unionByName(seeds, allowMissingColumns=True)
-
-
-def with_labels(stats: DataFrame, counties: DataFrame,
-                capital: str = C.CAPITAL_COUNTY) -> DataFrame:
-    """Join the fixed county list (broadcast: 42 rows, does not grow) and label."""
-    names = F.broadcast(counties.select(F.col("county").alias("_county"),
-                                        F.col("county_name").alias("_cname")))
-    return stats.join(names, "_county", "left").withColumns(
-        dict(zip(["label", "environment"],
-                 [c for c in entity_label_columns(capital)])))
-
-
-def entity_statistics(expanded: DataFrame, years: DataFrame, min_rows: int = 1) -> DataFrame:
-    """Per entity: counts, cents statistics, bins and the attributes for labels."""
-    freq = seeded_frequencies(expanded, years)
-    extra = [F.max(c).alias(c) for c in ATTRIBUTE_AGGS]
-    return score_statistics(freq, ENTITY, min_rows=min_rows, extra=extra)
+        F.lit(0).cast("long").alias("cnt"))
+    return expanded.select("year", "level", "key", "cents", "cnt").unionByName(seeds)
 
 
 def _zero_if_empty(c: Column) -> Column:
     return F.when(F.col("present") == 0, F.lit(0.0)).otherwise(c)
 
 
-def hierarchy_report(expanded: DataFrame, years: DataFrame, counties: DataFrame,
-                     capital: str = C.CAPITAL_COUNTY) -> DataFrame:
-    """The full report with the columns of ``REPORT_COLUMNS``."""
-    stats = with_labels(entity_statistics(expanded, years), counties, capital)
+def hierarchy_report(expanded: DataFrame, years: DataFrame, labels: DataFrame) -> DataFrame:
+    """The full report with the columns of ``REPORT_COLUMNS``.
+
+    ``labels`` is :func:`rollcall.operators.entities.entity_labels`, one row per
+    entity; it is joined after the statistics, which stay numeric.
+    """
+    stats = score_statistics(seeded_frequencies(expanded, years), ENTITY)
     measures = {"mean": _zero_if_empty(mean_of("sum_cents", "present"))}
     for p in C.TOP_SHARES:
         measures[f"n{p}"] = _zero_if_empty(to_score_double(f"n{p}_c"))
         measures[f"m{p}"] = _zero_if_empty(to_score_double(f"m{p}_c"))
-    return stats.withColumns(measures).select(
+    return stats.withColumns(measures).join(labels, ENTITY, "left").select(
         F.col("year").cast("int"), F.col("level").cast("int"), "key", "label", "environment",
         F.col("present").cast("long"), F.col("absent").cast("long"), "mean",
         *SHARE_COLUMNS, *[F.col(c).cast("long") for c in BIN_COLUMNS])

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall import conventions as C
-from rollcall.operators.entities import ENTITY
+from rollcall.operators.entities import ENTITY, country_seeds, entity_labels
 from rollcall.operators.schools import KEY
 from rollcall.operators.stats import mean_of, score_statistics, to_score_double
 from rollcall.plans.hierarchy import (
@@ -20,7 +20,6 @@ from rollcall.plans.hierarchy import (
     HIERARCHY_CTES,
     SHARE_COLUMNS,
     _sql_half_up,
-    with_labels,
 )
 
 
@@ -31,20 +30,17 @@ def tagged_counts(counts: DataFrame, schools: DataFrame) -> DataFrame:
     return counts.join(s, KEY, "left").withColumn("environment", env).drop("_school_env")
 
 
-def expand_regional(df: DataFrame, measures: dict[str, Column],
-                    by: tuple[str, ...] = ()) -> DataFrame:
-    """GROUPING SETS (), (environment), (county), (county, environment) per year.
+REGIONAL_COLUMNS = ("year", "county", "environment")
 
-    Returns year, level, key, the ``by`` columns, the measures and the label
-    attributes ``_set``, ``_env`` and ``_county``.
-    """
-    by = list(by)
-    sets = [["year", *by], ["year", "environment", *by], ["year", "county", *by],
+
+def _regional_sets(by: list[str]) -> list[list[str]]:
+    return [["year", *by], ["year", "environment", *by], ["year", "county", *by],
             ["year", "county", "environment", *by]]
-    g = df.groupingSets(sets, "year", "county", "environment", *by).agg(
-        *[v.alias(k) for k, v in measures.items()],
-        F.grouping("county").alias("_gc"), F.grouping("environment").alias("_ge"))
-    has_c, has_e = F.col("_gc") == 0, F.col("_ge") == 0
+
+
+def _regional_entity_columns() -> list[Column]:
+    """level, key and _set of a GROUPING SETS row over REGIONAL_COLUMNS."""
+    has_c, has_e = F.grouping("county") == 0, F.grouping("environment") == 0
 
     def part(c: str) -> Column:
         return F.coalesce(F.col(c), F.lit(""))
@@ -53,12 +49,21 @@ def expand_regional(df: DataFrame, measures: dict[str, Column],
            .when(has_c, part("county"))
            .when(has_e, F.concat(F.lit(C.COUNTRY_KEY + ":"), part("environment")))
            .otherwise(F.lit(C.COUNTRY_KEY)))
-    which = (F.when(has_c & has_e, 3).when(has_c, 2).when(has_e, 1).otherwise(0))
-    return g.select(
-        "year", F.when(has_c, C.LEVEL_COUNTY).otherwise(C.LEVEL_COUNTRY).alias("level"),
-        key.alias("key"), *by, *measures.keys(), which.alias("_set"),
-        F.when(has_e, F.col("environment")).alias("_env"),
-        F.when(has_c, F.col("county")).alias("_county"))
+    which = F.when(has_c & has_e, 3).when(has_c, 2).when(has_e, 1).otherwise(0)
+    level = F.when(has_c, C.LEVEL_COUNTY).otherwise(C.LEVEL_COUNTRY)
+    return [level.alias("level"), key.alias("key"), which.alias("_set")]
+
+
+def expand_regional(df: DataFrame, measures: dict[str, Column],
+                    by: tuple[str, ...] = ()) -> DataFrame:
+    """GROUPING SETS (), (environment), (county), (county, environment) per year.
+
+    Returns year, level, key, the ``by`` columns and the (numeric) measures.
+    """
+    by = list(by)
+    g = df.groupingSets(_regional_sets(by), *REGIONAL_COLUMNS, *by).agg(
+        *[v.alias(k) for k, v in measures.items()], *_regional_entity_columns())
+    return g.select("year", "level", "key", *by, *measures.keys())
 
 
 def regional_frequencies(counts: DataFrame, schools: DataFrame) -> DataFrame:
@@ -72,51 +77,49 @@ def regional_absences(schools: DataFrame) -> DataFrame:
     return expand_regional(schools, {"absent": F.sum("absent")})
 
 
-def _seeds(years: DataFrame) -> DataFrame:
-    rows = F.array(*[
-        F.struct(F.lit(k).alias("key"), F.lit(s).alias("_set"), F.lit(e).cast("string").alias("_env"))
-        for k, s, e in [(C.COUNTRY_KEY, 0, None), (f"{C.COUNTRY_KEY}:{C.URBAN}", 1, C.URBAN),
-                        (f"{C.COUNTRY_KEY}:{C.RURAL}", 1, C.RURAL)]])
-    return years.select("year", F.inline(rows)).withColumn("level", F.lit(C.LEVEL_COUNTRY))
-
-
-def regional_statistics(freq: DataFrame, absences: DataFrame, years: DataFrame,
-                        shares=C.TOP_SHARES) -> DataFrame:
-    """Per regional entity: present, shares (no floor on k), bins, absent and attributes."""
-    county_rows = absences.where(F.col("level") == C.LEVEL_COUNTY).select(
-        *ENTITY, "_set", "_env", "_county")
-    entity_rows = county_rows.unionByName(_seeds(years), allowMissingColumns=True).select(
-        *ENTITY, F.lit(None).cast("long").alias("cents"), F.lit(0).cast("long").alias("cnt"),
-        "_set", "_env", "_county")
-    all_rows = freq.unionByName(entity_rows)
-    extra = [F.max(c).alias(c) for c in ("_set", "_env", "_county")]
-    stats = score_statistics(all_rows, ENTITY, shares=shares, min_rows=0, extra=extra)
-    # Country splits other than the two environments exist only as seeds.
-    stats = stats.where((F.col("level") != C.LEVEL_COUNTRY)
-                        | F.col("key").isin(C.COUNTRY_KEY, f"{C.COUNTRY_KEY}:{C.URBAN}",
-                                            f"{C.COUNTRY_KEY}:{C.RURAL}"))
-    return (stats.drop("absent")
-            .join(absences.select(*ENTITY, F.col("absent").alias("_absent")), ENTITY, "left")
-            .withColumn("absent", F.coalesce(F.col("_absent"), F.lit(0)).cast("long"))
-            .drop("_absent"))
+_COUNTRY_KEYS = (C.COUNTRY_KEY, f"{C.COUNTRY_KEY}:{C.URBAN}", f"{C.COUNTRY_KEY}:{C.RURAL}")
+
+
+def regional_labels(counts: DataFrame, schools: DataFrame, years: DataFrame,
+                    counties: DataFrame, capital: str = C.CAPITAL_COUNTY) -> DataFrame:
+    """The regional entities with labels: the three country rows of every year, and
+    every county and county half with a present candidate or a school.
+
+    Built from distinct (year, county, environment) triples, a small table.
+    """
+    present = (tagged_counts(counts, schools).where(F.col("cents").isNotNull())
+               .select(*REGIONAL_COLUMNS))
+    triples = present.unionByName(schools.select(*REGIONAL_COLUMNS)).distinct()
+    g = triples.groupingSets(_regional_sets([]), *REGIONAL_COLUMNS).agg(
+        *_regional_entity_columns(),
+        F.max("environment").alias("_env"), F.max("county").alias("_county"))
+    attrs = g.where(F.col("level") == C.LEVEL_COUNTY).select(*ENTITY, "_set", "_env", "_county")
+    seeds = country_seeds(years).select(*ENTITY, "_set", "_env")
+    attrs = attrs.unionByName(seeds, allowMissingColumns=True).withColumns({
+        "_school_name": F.lit(None).cast("string"), "_locality": F.lit(None).cast("string")})
+    return entity_labels(attrs, counties, capital)
 
 
 def regional_report(counts: DataFrame, schools: DataFrame, years: DataFrame,
                     counties: DataFrame, capital: str = C.CAPITAL_COUNTY) -> DataFrame:
     """Country and county report; columns as the hierarchy report."""
-    stats = regional_statistics(regional_frequencies(counts, schools),
-                                regional_absences(schools), years)
-    stats = with_labels(stats.withColumns({"_school_name": F.lit(None).cast("string"),
-                                           "_locality": F.lit(None).cast("string")}),
-                        counties, capital)
-    cols = {"mean": mean_of("sum_cents", "present")}
+    labels = regional_labels(counts, schools, years, counties, capital)
+    freq = regional_frequencies(counts, schools).unionByName(
+        labels.select(*ENTITY, F.lit(None).cast("long").alias("cents"),
+                      F.lit(0).cast("long").alias("cnt")))
+    stats = score_statistics(freq, ENTITY, min_rows=0)
+    absences = regional_absences(schools).select(*ENTITY, F.col("absent").alias("_absent"))
+    cols = {"mean": mean_of("sum_cents", "present"),
+            "absent": F.coalesce(F.col("_absent"), F.lit(0)).cast("long")}
     for p in C.TOP_SHARES:
         cols[f"n{p}"] = to_score_double(f"n{p}_c")
         cols[f"m{p}"] = to_score_double(f"m{p}_c")
-    return stats.withColumns(cols).select(
-        F.col("year").cast("int"), F.col("level").cast("int"), "key", "label", "environment",
-        F.col("present").cast("long"), "absent", "mean", *SHARE_COLUMNS,
-        *[F.col(c).cast("long") for c in BIN_COLUMNS])
+    return (labels.join(stats.drop("absent"), ENTITY, "left")
+            .join(absences, ENTITY, "left")
+            .withColumns(cols)
+            .select(F.col("year").cast("int"), F.col("level").cast("int"), "key", "label",
+                    "environment", F.col("present").cast("long"), "absent", "mean",
+                    *SHARE_COLUMNS, *[F.col(c).cast("long") for c in BIN_COLUMNS]))
 
 
 def regional_means(counts: DataFrame, schools: DataFrame) -> DataFrame:

@@ -20,23 +20,13 @@ from rollcall.operators.stats import (
     to_score_double,
 )
 from rollcall.plans.hierarchy import (
-    ATTRIBUTE_AGGS,
     BIN_COLUMNS,
     HIERARCHY_CTES,
     SHARE_COLUMNS,
     seeded_frequencies,
-    with_labels,
 )
 
 
-def label_entities(expanded: DataFrame, years: DataFrame, counties: DataFrame,
-                   capital: str = C.CAPITAL_COUNTY) -> DataFrame:
-    """Key, level, label and environment of every report entity."""
-    attrs = (seeded_frequencies(expanded, years).groupBy(*ENTITY)
-             .agg(*[F.max(c).alias(c) for c in ATTRIBUTE_AGGS]))
-    return with_labels(attrs, counties, capital).select(*ENTITY, "label", "environment")
-
-
 def hierarchy_attendance(expanded: DataFrame, years: DataFrame) -> DataFrame:
     """Present and absent candidates of every entity (country rows always)."""
     return (seeded_frequencies(expanded, years).groupBy(*ENTITY)

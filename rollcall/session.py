@@ -64,3 +64,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the shared checkpoint folder (not created)."""
     return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
+def materialize(df):
+    """Write a DataFrame to the shared checkpoint folder and read it from there.
+
+    Used for small tables that several branches of a plan share (score counts,
+    the school table): the large input behind them is computed once, and a lost
+    executor does not force recomputing it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
