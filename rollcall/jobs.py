@@ -8,9 +8,11 @@ to do with it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollcall.operators import candidates as cand
 from rollcall.operators import entities as ent
+from rollcall.operators import merge
 from rollcall.operators import registry as reg
 from rollcall.operators import schools as sch
 from rollcall.plans import analysis as ana
@@ -19,6 +21,8 @@ from rollcall.plans import hierarchy as hier
 from rollcall.plans import regional as regi
 from rollcall.plans import reports as rep
 from rollcall.plans.exam import ExamData
+from rollcall.session import new_work_dir
+from rollcall.sources import reports, store
 
 
 def _data(spark: SparkSession, root: str) -> ExamData:
@@ -364,3 +368,59 @@ def approx_top_share(spark: SparkSession, root: str) -> DataFrame:
 def approx_distinct_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Records and estimated distinct candidate codes per county file and year."""
     return ana.approx_distinct_candidates(_data(spark, root).raw_candidates)
+
+
+# Files ----------------------------------------------------------------------
+
+def replace_year(spark: SparkSession, root: str) -> DataFrame:
+    """Store clean candidates by year, then replace 2024 with a reload of county S only.
+
+    The result is the stored table read back: 2023 as first written, 2024 as
+    replaced.  The table lives in a new folder under the checkpoint folder.
+    """
+    d = _data(spark, root)
+    path = new_work_dir(spark, "clean-candidates") + "/table"
+    store.replace_years(d.clean, path)
+    part = d.raw_candidates.where((F.col("year") == 2024) & (F.col("county") == "S"))
+    store.replace_years(cand.load_candidates(part), path)
+    return store.read_partitioned(spark, path, list(cand.CLEAN_COLUMNS))
+
+
+def export_report(spark: SparkSession, root: str) -> DataFrame:
+    """Write the hierarchy report as JSON lines by year and read it back."""
+    path = new_work_dir(spark, "report-json")
+    reports.export_report(_report(_data(spark, root)), path)
+    return reports.read_report(spark, path)
+
+
+def read_report(spark: SparkSession, root: str, year: int = 2024) -> DataFrame:
+    """Export the report, then load one year of it back for the dashboard."""
+    path = new_work_dir(spark, "report-json")
+    reports.export_report(_report(_data(spark, root)), path)
+    return reports.read_report(spark, path, year)
+
+
+def export_selection(spark: SparkSession, root: str) -> DataFrame:
+    """Write the selected entities of each year as one JSON object per year; read back."""
+    d = _data(spark, root)
+    path = new_work_dir(spark, "selection-json")
+    reports.export_selection(dash.export_selection_json(_report(d), d.selection), path)
+    return reports.read_selection(spark, path)
+
+
+# Incremental loads ----------------------------------------------------------
+
+def upsert_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Store records published before the median time, merge the later ones."""
+    d = _data(spark, root)
+    cutoff = merge.median_publication_micros(d.raw_candidates)
+    return merge.upsert_candidates(spark, d.raw_candidates, cutoff,
+                                   new_work_dir(spark, "candidate-upsert"))
+
+
+def incremental_county_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load candidate files one county file at a time, committing each."""
+    load = merge.FileByFileLoad(spark, _data(spark, root).raw_candidates,
+                                new_work_dir(spark, "county-load"))
+    load.run()
+    return load.clean()
