@@ -23,6 +23,8 @@ from rollcall.plans import reports as rep
 from rollcall.plans.exam import ExamData
 from rollcall.session import new_work_dir
 from rollcall.sources import reports, store
+from rollcall.streaming.arrivals import FileArrivals
+from rollcall.streaming.report import StreamingHierarchyReport
 
 
 def _data(spark: SparkSession, root: str) -> ExamData:
@@ -424,3 +426,21 @@ def incremental_county_load(spark: SparkSession, root: str) -> DataFrame:
                                 new_work_dir(spark, "county-load"))
     load.run()
     return load.clean()
+
+
+# Streams --------------------------------------------------------------------
+
+def stream_file_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals of county files by publication day, from the candidates as a stream."""
+    job = FileArrivals(spark, root, new_work_dir(spark, "arrivals"),
+                       file_glob="candidates.parquet")
+    job.run()
+    return job.result()
+
+
+def stream_hierarchy_report(spark: SparkSession, root: str) -> DataFrame:
+    """The hierarchy report kept current over the candidates read as a stream."""
+    job = StreamingHierarchyReport(spark, root, root, new_work_dir(spark, "stream-report"),
+                                   file_glob="candidates.parquet")
+    job.run()
+    return job.report()

@@ -170,3 +170,13 @@ SELECT c.year, c.candidate_id,
 FROM clean_candidates c LEFT JOIN schools s ON c.year = s.year AND c.school_id = s.school_id"""
 
 ENRICH_CANDIDATES_SQL = _with(*_ALL, ENRICHED_SQL) + "SELECT * FROM enriched"
+
+# Reference SQL (DuckDB) of replacing 2024 in the stored clean table with a reload
+# of the 2024 records of county S: the candidate CTEs run once over all records
+# for 2023 and once over the filtered records, shadowing ``candidates``.
+REPLACE_YEAR_SQL = (
+    "SELECT * FROM (WITH " + CLEAN_CANDIDATES_SQL
+    + "\nSELECT * FROM clean_candidates WHERE year <> 2024)\nUNION ALL\n"
+    + "SELECT * FROM (WITH candidates AS (SELECT * FROM main.candidates "
+    + "WHERE year = 2024 AND county = 'S')," + CLEAN_CANDIDATES_SQL
+    + "\nSELECT * FROM clean_candidates)")

@@ -53,6 +53,14 @@ class ExamData:
             d.__dict__["selection"] = selection
         return d
 
+    @classmethod
+    def with_candidate_state(cls, spark: SparkSession, root: str, state: DataFrame,
+                             **conventions) -> "ExamData":
+        """The pipeline of a tables folder, with candidates given as a merged state."""
+        d = cls(spark, root, **conventions)
+        d.__dict__["candidate_state"] = state
+        return d
+
     # inputs
     @cached_property
     def raw_candidates(self) -> DataFrame:

@@ -119,3 +119,6 @@ LEFT JOIN entity_shares s ON e.year = s.year AND e.level = s.level AND e.key = s
 
 # Reference SQL (DuckDB) of the hierarchy report.
 HIERARCHY_REPORT_SQL = "WITH " + HIERARCHY_CTES + "\nSELECT * FROM hierarchy_report"
+
+# Reference SQL (DuckDB) of one year of the report, as the dashboard loads it.
+HIERARCHY_REPORT_2024_SQL = "WITH " + HIERARCHY_CTES + "\nSELECT * FROM hierarchy_report WHERE year = 2024"
