@@ -90,7 +90,7 @@ EXPECTED = {
 
 @pytest.fixture(scope="module")
 def report(data):
-    r = hier.hierarchy_report(data.expanded, data.years, data.counties, "B")
+    r = hier.hierarchy_report(data.expanded, data.years, data.labels)
     return {row["key"]: row for row in r.collect()}
 
 
