@@ -20,6 +20,7 @@ from rollcall.plans import dashboard as dash
 from rollcall.plans import hierarchy as hier
 from rollcall.plans import regional as regi
 from rollcall.plans import reports as rep
+from rollcall.plans.edition import Edition
 from rollcall.plans.exam import ExamData
 from rollcall.session import new_work_dir
 from rollcall.sources import reports, store
@@ -37,9 +38,16 @@ def _report(d: ExamData) -> DataFrame:
 
 # Flagship -------------------------------------------------------------------
 
+def _edition(spark: SparkSession, root: str) -> Edition:
+    return Edition(_data(spark, root), new_work_dir(spark, "edition"))
+
+
 def hierarchy_report(spark: SparkSession, root: str) -> DataFrame:
-    """Per year, every entity with attendance, mean, top shares and bins."""
-    return _report(_data(spark, root))
+    """Per year, every entity with attendance, mean, top shares and bins.
+
+    The report is written by year (Parquet and JSON lines) and read back.
+    """
+    return _edition(spark, root).hierarchy_report()
 
 
 # Registry -------------------------------------------------------------------
@@ -62,8 +70,8 @@ def classify_schools(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_registry(spark: SparkSession, root: str) -> DataFrame:
-    """One typed school per (year, school_id)."""
-    return _data(spark, root).registry_schools
+    """One typed school per (year, school_id), written with its quarantine."""
+    return _edition(spark, root).load_registry()
 
 
 def quarantine_registry(spark: SparkSession, root: str) -> DataFrame:
@@ -94,8 +102,8 @@ def audit_appeals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_candidates(spark: SparkSession, root: str) -> DataFrame:
-    """One clean row per candidate and year."""
-    return _data(spark, root).clean
+    """One clean row per candidate and year, written with quarantine and appeal audit."""
+    return _edition(spark, root).load_candidates()
 
 
 def present_candidates(spark: SparkSession, root: str) -> DataFrame:
@@ -165,8 +173,8 @@ def prune_orphan_schools(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_year(spark: SparkSession, root: str) -> DataFrame:
-    """The edition's school table with attendance."""
-    return _data(spark, root).schools
+    """The edition's school table with attendance, written with every side output."""
+    return _edition(spark, root).ingest_year()
 
 
 def tag_environment(spark: SparkSession, root: str) -> DataFrame:
@@ -257,8 +265,11 @@ def _regional(d: ExamData) -> DataFrame:
 
 
 def regional_report(spark: SparkSession, root: str) -> DataFrame:
-    """Country and county report over all present candidates, unknown schools included."""
-    return _regional(_data(spark, root))
+    """Country and county report over all present candidates, unknown schools included.
+
+    The report is written by year and read back.
+    """
+    return _edition(spark, root).regional_report()
 
 
 def regional_means(spark: SparkSession, root: str) -> DataFrame:

@@ -67,11 +67,15 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df):
-    """Write a DataFrame to the shared checkpoint folder and read it from there.
+    """Write a DataFrame as a Parquet table in the shared checkpoint folder and
+    read it back.
 
     Used for small tables that several branches of a plan share (score counts,
-    the school table): the large input behind them is computed once, and a lost
-    executor does not force recomputing it.
+    the school table): the large input behind them is computed once, by one
+    job, and a lost executor does not force recomputing it.  The table read
+    back has exact sizes, so joins against it are planned on real statistics.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_work_dir(spark, "table")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -133,3 +133,21 @@ def test_streams_equal_batch_results_across_restarts(spark, scratch):
     assert not diffs, diffs
     stored = spark.read.parquet(os.path.join(work_r, "report"))
     assert stored.count() == job.report().count()
+
+
+def test_edition_writes_side_outputs_and_reruns_the_same(spark, scratch):
+    from rollcall.plans.edition import Edition
+    from rollcall.plans.exam import ExamData
+
+    root = tables_dir(ODD)
+    ed = Edition(ExamData(spark, root), scratch)
+    schools = _rows(ed.ingest_year())
+    report = _rows(ed.hierarchy_report())
+    for name in ("registry_quarantine", "school_key_check", "candidate_quarantine",
+                 "appeal_audit", "orphan_schools", "candidates", "registry_schools"):
+        assert spark.read.parquet(os.path.join(scratch, name)).count() > 0, name
+    assert reports.read_report(spark, os.path.join(scratch, "hierarchy_report_json")).count() \
+        == len(report)
+    again = Edition(ExamData(spark, root), scratch)
+    assert _rows(again.ingest_year()) == schools
+    assert _rows(again.hierarchy_report()) == report
