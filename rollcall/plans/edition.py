@@ -28,6 +28,7 @@ from rollcall.operators import schools as sch
 from rollcall.plans import hierarchy as hier
 from rollcall.plans import regional as regi
 from rollcall.plans.exam import ExamData
+from rollcall.session import materialize
 from rollcall.sources import reports
 from rollcall.sources.store import replace_years
 
@@ -55,8 +56,15 @@ class Edition:
         return self._write("registry_schools", d.registry_schools)
 
     def load_candidates(self) -> DataFrame:
-        """Clean candidates, with the quarantine and the appeal audit beside them."""
+        """Clean candidates, with the quarantine and the appeal audit beside them.
+
+        The per-candidate state is written once and read by the clean table,
+        the quarantine and every later report, instead of aggregating the
+        records once for each of them.
+        """
         d = self.data
+        if "clean" not in d.__dict__ and "counts" not in d.__dict__:
+            d.__dict__["candidate_state"] = materialize(d.candidate_state)
         self._write("candidate_quarantine",
                     cand.quarantine_candidates(d.raw_candidates, d.candidate_state))
         self._write("appeal_audit", cand.audit_appeals(d.raw_candidates))
