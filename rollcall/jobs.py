@@ -455,3 +455,17 @@ def stream_hierarchy_report(spark: SparkSession, root: str) -> DataFrame:
                                    file_glob="candidates.parquet")
     job.run()
     return job.report()
+
+
+# Added analyses -------------------------------------------------------------
+
+def school_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Schools in both editions, matched across renamed codes, with their change in mean."""
+    d = _data(spark, root)
+    return ana.school_trend(_report(d), d.code_mapping)
+
+
+def subject_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Urban minus rural mean mark per subject for every county and the country."""
+    d = _data(spark, root)
+    return ana.subject_gap(ana.subject_means(d.clean, d.schools, d.expanded))

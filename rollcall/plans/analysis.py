@@ -446,3 +446,69 @@ WHERE ro.level = 0 AND ro.key = 'RO' AND EXISTS (
     UNION ALL SELECT year, sum(present), sum(absent) FROM hierarchy_report
     WHERE level = 3 GROUP BY year) s
   WHERE s.year = ro.year AND (s.p <> ro.present OR s.a <> ro.absent))"""
+
+
+def school_trend(report: DataFrame, mapping: DataFrame, first: int = 2023,
+                 second: int = 2024) -> DataFrame:
+    """Schools reported in both editions, following codes renamed between them.
+
+    A school of the second edition whose code replaced a stale one (code
+    mapping of that edition) is matched with the first edition's row under the
+    stale code; other schools keep their code.
+    """
+    renamed = (mapping.where(F.col("year") == second)
+               .select(F.col("new_id").alias("school_id"), F.col("old_id").alias("_old"))
+               .dropDuplicates(["school_id"]))
+    b = (report.where((F.col("year") == second) & (F.col("level") == C.LEVEL_SCHOOL))
+         .select(F.col("key").cast("long").alias("school_id"), "label",
+                 F.col("present").alias("present_b"), F.col("mean").alias("mean_b"))
+         .join(renamed, "school_id", "left")
+         .withColumn("previous_id", F.coalesce("_old", "school_id")))
+    a = (report.where((F.col("year") == first) & (F.col("level") == C.LEVEL_SCHOOL))
+         .select(F.col("key").cast("long").alias("previous_id"),
+                 F.col("present").alias("present_a"), F.col("mean").alias("mean_a")))
+    return b.join(a, "previous_id").select(
+        "previous_id", "school_id", "label",
+        F.col("present_a").alias(f"present_{first}"), F.col("present_b").alias(f"present_{second}"),
+        F.col("mean_a").alias(f"mean_{first}"), F.col("mean_b").alias(f"mean_{second}"),
+        (F.col("mean_b") - F.col("mean_a")).alias("change"))
+
+
+def subject_gap(subject_means_df: DataFrame) -> DataFrame:
+    """Urban minus rural mean mark per subject, for every county and the country."""
+    split = subject_means_df.where((F.col("level") <= C.LEVEL_COUNTY)
+                                   & F.col("key").rlike(f":({C.URBAN}|{C.RURAL})$"))
+    rows = split.select(
+        "year", F.regexp_extract("key", r"^(.*):([^:]*)$", 1).alias("key"),
+        F.regexp_extract("key", r"^(.*):([^:]*)$", 2).alias("env"),
+        F.inline(F.array(*[F.struct(F.lit(s).alias("subject"), F.col(f"{s}_mean").alias("m"))
+                           for s in SUBJECT_NAMES])))
+    return (rows.groupBy("year", "key", "subject")
+            .agg(F.max(F.when(F.col("env") == C.URBAN, F.col("m"))).alias("urban_mean"),
+                 F.max(F.when(F.col("env") == C.RURAL, F.col("m"))).alias("rural_mean"))
+            .withColumn("gap", F.col("urban_mean") - F.col("rural_mean")))
+
+
+SCHOOL_TREND_SQL = _with() + """
+SELECT coalesce(m.old_id, CAST(b.key AS BIGINT)) AS previous_id, CAST(b.key AS BIGINT) AS school_id,
+  b.label, a.present AS present_2023, b.present AS present_2024,
+  a.mean AS mean_2023, b.mean AS mean_2024, b.mean - a.mean AS change
+FROM hierarchy_report b
+LEFT JOIN (SELECT DISTINCT new_id, old_id FROM code_mapping WHERE year = 2024) m
+  ON m.new_id = CAST(b.key AS BIGINT)
+JOIN hierarchy_report a
+  ON a.year = 2023 AND a.level = 3 AND CAST(a.key AS BIGINT) = coalesce(m.old_id, CAST(b.key AS BIGINT))
+WHERE b.year = 2024 AND b.level = 3"""
+
+SUBJECT_GAP_SQL = SUBJECT_MEANS_SQL.replace(
+    "\nSELECT m.year, m.level, m.key,", "\n, means AS (SELECT m.year, m.level, m.key,", 1) + """)
+SELECT k.year, k.base AS key, s.subject, """ + """
+  CASE s.subject """ + " ".join(f"WHEN '{x}' THEN u.{x}_mean" for x in SUBJECT_NAMES) + """ END AS urban_mean,
+  CASE s.subject """ + " ".join(f"WHEN '{x}' THEN r.{x}_mean" for x in SUBJECT_NAMES) + """ END AS rural_mean,
+  urban_mean - rural_mean AS gap
+FROM (SELECT DISTINCT year, level, regexp_extract(key, '^(.*):([^:]*)$', 1) AS base FROM means
+      WHERE level <= 1 AND regexp_matches(key, ':(URBAN|RURAL)$')) k
+CROSS JOIN (VALUES """ + ", ".join(f"('{x}')" for x in SUBJECT_NAMES) + """) s(subject)
+LEFT JOIN means u ON u.year = k.year AND u.level = k.level AND u.key = k.base || ':URBAN'
+LEFT JOIN means r ON r.year = k.year AND r.level = k.level AND r.key = k.base || ':RURAL'
+"""
