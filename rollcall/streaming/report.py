@@ -1,12 +1,14 @@
 """Keep the hierarchy report current while candidate records stream in.
 
-Each micro-batch's records become a partial candidate state (latest record per
-candidate, see :mod:`rollcall.operators.candidates`), written under its batch
-id.  Merging all partials gives the state of every record read so far, in any
-arrival order: a later record replaces an earlier one and its old score
-leaves every entity; exact repeats count once; a county file published days
-late is applied like any other.  After each batch the report is rebuilt from
-the merged state and the static registry tables and its years are replaced.
+Candidates are folded in Spark's state store (see
+:mod:`rollcall.streaming.candidate_state`): a later record replaces an earlier
+one and its old score leaves every entity, exact repeats count once, records
+equal in time but different drop the candidate, and a file published days
+late is applied like any other (nothing is dropped for lateness).  Each
+micro-batch writes its score-count deltas under its batch id (overwritten if
+the batch is replayed), and the report is rebuilt from the folded counts, a
+table the size of schools times score values, with the static registry
+tables; its years are replaced after every batch.
 """
 
 from __future__ import annotations
@@ -15,10 +17,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.operators.candidates import candidate_state, merge_states
 from rollcall.plans import hierarchy as hier
 from rollcall.plans.exam import ExamData
+from rollcall.session import materialize
 from rollcall.sources.store import replace_years
+from rollcall.streaming.candidate_state import DELTA_SCHEMA, fold_deltas, score_count_deltas
 from rollcall.streaming.source import batch_folder, candidate_stream, run_available
 
 
@@ -31,28 +34,30 @@ class StreamingHierarchyReport:
         self.spark = spark
         self.source = source
         self.tables_dir = tables_dir
-        self.partials = os.path.join(work_dir, "states")
+        self.deltas = os.path.join(work_dir, "deltas")
         self.report_path = os.path.join(work_dir, "report")
         self.checkpoint = os.path.join(work_dir, "checkpoint")
         self.max_files = max_files_per_trigger
         self.file_glob = file_glob
         self.refresh = refresh_each_batch
 
-    def merged_state(self) -> DataFrame:
-        states = self.spark.read.parquet(self.partials).select("year", "name", "hi", "lo")
-        return merge_states(states)
+    def counts(self) -> DataFrame:
+        """Score counts of every record committed so far."""
+        deltas = self.spark.read.schema(DELTA_SCHEMA + ", batch_id long").parquet(self.deltas)
+        return fold_deltas(deltas.drop("batch_id"))
 
     def report(self) -> DataFrame:
         """The report over every record committed so far."""
-        d = ExamData.with_candidate_state(self.spark, self.tables_dir, self.merged_state())
+        d = ExamData(self.spark, self.tables_dir)
+        d.__dict__["counts"] = materialize(self.counts())
         return hier.hierarchy_report(d.expanded, d.years, d.labels)
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        candidate_state(batch).write.mode("overwrite").parquet(
-            batch_folder(self.partials, batch_id))
+        fold_deltas(batch).write.mode("overwrite").parquet(batch_folder(self.deltas, batch_id))
         if self.refresh:
             replace_years(self.report(), self.report_path)
 
     def run(self) -> None:
         stream = candidate_stream(self.spark, self.source, self.file_glob, self.max_files)
-        run_available(stream.writeStream.foreachBatch(self._write_batch), self.checkpoint)
+        deltas = score_count_deltas(stream)
+        run_available(deltas.writeStream.foreachBatch(self._write_batch), self.checkpoint)

@@ -97,10 +97,11 @@ def test_file_by_file_load_survives_stops(spark, scratch):
     assert not diffs, diffs
 
 
-def _split_by_time(root, folder, parts):
-    """Write the candidates as several Parquet files in publication order."""
+def _split_by_time(root, folder, parts, order="ascending"):
+    """Write the candidates as several Parquet files in publication order
+    (or its reverse, so that earlier records arrive late)."""
     table = pq.read_table(os.path.join(root, "candidates.parquet"))
-    table = table.sort_by("published_at")
+    table = table.sort_by([("published_at", order)])
     os.makedirs(folder, exist_ok=True)
     step = -(-table.num_rows // parts)
     names = []
@@ -151,3 +152,14 @@ def test_edition_writes_side_outputs_and_reruns_the_same(spark, scratch):
     again = Edition(ExamData(spark, root), scratch)
     assert _rows(again.ingest_year()) == schools
     assert _rows(again.hierarchy_report()) == report
+
+
+def test_stream_report_with_records_arriving_out_of_order(spark, scratch):
+    root = tables_dir(ODD)
+    arriving = os.path.join(scratch, "arriving")
+    _split_by_time(root, arriving, 3, order="descending")
+    job = StreamingHierarchyReport(spark, arriving, root, os.path.join(scratch, "r"),
+                                   max_files_per_trigger=1, refresh_each_batch=False)
+    job.run()
+    _, diffs = compare(job.report(), hierarchy.HIERARCHY_REPORT_SQL, root)
+    assert not diffs, diffs
