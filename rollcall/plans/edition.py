@@ -45,8 +45,10 @@ class Edition:
         return os.path.join(self.out, name)
 
     def _write(self, name: str, df: DataFrame) -> DataFrame:
+        """Replace the years of ``df`` in table ``name``; read the table back
+        (with the frame's schema, so an empty side output reads as empty)."""
         replace_years(df, self.path(name))
-        return self.spark.read.parquet(self.path(name)).select(*df.columns)
+        return self.spark.read.schema(df.schema).parquet(self.path(name)).select(*df.columns)
 
     def load_registry(self) -> DataFrame:
         """Schools, with the rejected lines and repeated codes beside them."""
