@@ -35,13 +35,13 @@ SPLIT_PATTERN = (
 )
 
 # Words or token runs handled at once, and remembered by a Python worker.
-SLICE_ITEMS = 1_000_000
+SLICE_ITEMS = 500_000
 REMEMBERED = 400_000
 # A recursive query keeps every state of its words, which grows with the square
 # of their length: longer words are merged by a heap, and a query's words have
 # this many squared bytes together.
 LONG_WORD = 128
-QUERY_STATES = 1 << 24
+QUERY_STATES = 1 << 23
 
 # Words are token lists; neighbouring tokens become rows, the merge table ranks
 # them, and each word contracts its leftmost pair of least rank.
@@ -143,12 +143,10 @@ _known: dict[tuple[str, int], dict[bytes, bytes]] = {}
 def _results(kind: str, size: int, items: pa.Array, solve) -> tuple[np.ndarray, np.ndarray]:
     """Concatenated results of distinct items as bytes, and each one's length."""
     known = _known.setdefault((kind, size), {})
-    if len(known) + len(items) > REMEMBERED:
-        known.clear()
     keys = items.to_pylist()
     new = [k for k in keys if k not in known]
     found = dict(zip(new, solve(new), strict=True)) if new else {}
-    if len(known) + len(found) <= REMEMBERED:
+    if len(known) < REMEMBERED:  # the first items seen are mostly the frequent ones
         known.update(found)
     values = [found[k] if k in found else known[k] for k in keys]
     lengths = np.fromiter(map(len, values), dtype=np.int64, count=len(values))
@@ -156,7 +154,7 @@ def _results(kind: str, size: int, items: pa.Array, solve) -> tuple[np.ndarray,
 
 
 def _database() -> duckdb.DuckDBPyConnection:
-    return duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+    return duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
 
 
 def _row_ends(array: pa.Array) -> np.ndarray:

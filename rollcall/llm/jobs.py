@@ -4,7 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.llm import byte_pairs, contamination, line_quality, toxicity, url_filter
+from rollcall.llm import (
+    archives,
+    byte_pairs,
+    contamination,
+    licenses,
+    line_dedup,
+    line_quality,
+    quality_rules,
+    toxicity,
+    url_filter,
+)
+from rollcall.llm import near_duplicates as duplicates
 from rollcall.llm.common import table
 
 
@@ -32,3 +43,28 @@ def toxicity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule and verdict for every page's address."""
     return url_filter.judge_urls(table(spark, tables_dir, "pages"))
+
+
+def line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that others share."""
+    return line_dedup.line_report(table(spark, tables_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class of near duplicates and number of links of every document."""
+    return duplicates.near_duplicates(table(spark, tables_dir, "documents"))
+
+
+def quality_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule failures and verdict of every document."""
+    return quality_rules.quality_report(table(spark, tables_dir, "documents"))
+
+
+def license_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that every document names."""
+    return licenses.license_report(table(spark, tables_dir, "documents"))
+
+
+def capture_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page written to web archives and read back through their index."""
+    return archives.capture_report(table(spark, tables_dir, "pages"))
