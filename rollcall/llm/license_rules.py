@@ -26,6 +26,16 @@ PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
+# The rarest word of each phrase; "mit" is a common word in German.
+PHRASE_KEYWORDS = {
+    "gnu general public license": "gnu",
+    "apache license": "apache",
+    "cc by": "cc",
+    "mit license": "license",
+}
+
+# Labels of notices that are no licences with an identifier.
+NO_IDENTIFIER = {"all-rights-reserved", "public-domain", "proprietary"}
 
 SIGNATURES = r"""
 apache apache-2.0 3 licensed under the apache licen[sc]e(?: version)? 2(?: 0)?
@@ -59,10 +69,12 @@ gplv2 gpl-2.0 2 gplv2
 lgpl lgpl 1 lgpl
 agpl agpl 1 agpl
 gpl gpl 1 gpl
-mit mit 3 (?:released|licensed|distributed|available) under the(?: terms of the)? mit licen[sc]e
-mit mit 2 the mit licen[sc]e mit
-mit mit 1 mit licen[sc]ed?
-mit mit 3 opensource org licenses mit
+license mit 3 (?:released|licensed|distributed|available) under the(?: terms of the)? mit license
+license mit 2 the mit license mit
+license mit 1 mit license
+licence mit 1 mit licence
+licensed mit 1 mit licensed
+opensource mit 3 opensource org licenses mit
 permission mit 3 permission is hereby granted free of charge to any person obtaining a copy
 permission isc 3 permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted
 permission hpnd 3 permission to use copy modify and distribute this software and its documentation for any purpose
@@ -173,8 +185,9 @@ def license_rules() -> list[LicenseRule]:
     for line in SIGNATURES.splitlines():
         keyword, label, priority, pattern = line.split(" ", 3)
         rules.append(LicenseRule(keyword, label, int(priority), pattern))
-    for label in sorted({r.label for r in rules}):
+    for label in sorted({r.label for r in rules} - NO_IDENTIFIER):
         words = label.replace("-", " ").replace(".", " ")
         rules.append(LicenseRule("spdx", label, 3, f"spdx licen[sc]e identifier {words}"))
-        rules.append(LicenseRule("licensed", label, 3, f"licensed under(?: the)? {words}"))
+        keyword = "licensed" if label == "mit" else words.split()[0]
+        rules.append(LicenseRule(keyword, label, 3, f"licensed under(?: the)? {words}"))
     return rules

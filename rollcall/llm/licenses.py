@@ -12,10 +12,12 @@ repeated rows are searched each on their own.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.license_rules import PHRASES, LicenseRule, license_rules
+from rollcall.llm.license_rules import PHRASE_KEYWORDS, PHRASES, LicenseRule, license_rules
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -33,11 +35,11 @@ def numbered(pattern: str) -> str:
 
 def _rules(rules: list[LicenseRule]) -> Column:
     rows = [(r.keyword, r.label, r.priority, r.pattern, False) for r in rules]
-    rows += [(phrase.split()[0], label, 1, phrase, True) for phrase, label in PHRASES.items()]
-    return F.array(*[
-        F.struct(F.lit(keyword).alias("keyword"), F.lit(label).alias("label"), F.lit(priority).alias("priority"),
-                 F.lit(numbered(pattern)).alias("pattern"), F.lit(phrase).alias("phrase"))
-        for keyword, label, priority, pattern, phrase in rows])
+    rows += [(PHRASE_KEYWORDS[phrase], label, 1, phrase, True) for phrase, label in PHRASES.items()]
+    names = ("keyword", "label", "priority", "pattern", "phrase")
+    signatures = [dict(zip(names, (*r[:3], numbered(r[3]), r[4]), strict=True)) for r in rows]
+    return F.from_json(F.lit(json.dumps(signatures)),
+                       "array<struct<keyword:string,label:string,priority:int,pattern:string,phrase:boolean>>")
 
 
 def _unsuppressed(detections: Column) -> Column:
@@ -69,7 +71,7 @@ def find_licenses(documents: DataFrame, rules: list[LicenseRule] | None = None)
     A detection has its first word, the word after it, its priority and its label.
     """
     rules = license_rules() if rules is None else rules
-    keywords = sorted({r.keyword for r in rules} | {p.split()[0] for p in PHRASES})
+    keywords = sorted({r.keyword for r in rules} | set(PHRASE_KEYWORDS.values()))
     text = F.coalesce("text", F.lit(""))
     gate = f"(?i)(?<!{LETTER})(?:{'|'.join(keywords)})(?!{LETTER})"
     n_words = F.regexp_count(text, F.lit(f"{LETTER}+"))
@@ -87,7 +89,10 @@ def find_licenses(documents: DataFrame, rules: list[LicenseRule] | None = None)
         F.regexp_extract_all(F.col("numbered"), r["pattern"], F.lit(0)),
         lambda m: F.struct(number(m, "^[^#]*#([0-9]+)").alias("start"), (number(m, "#([0-9]+) $") + 1).alias("after"),
                            r["priority"].alias("priority"), r["label"].alias("label"), r["phrase"].alias("phrase")))))
-    found = searched.select("doc_id", "n_words", F.when(F.size("present") > 0, found).otherwise(
+    # Two uses of the numbered text keep it a column of its own; a single one would be
+    # moved into the lambda and run for every signature.
+    any_place = (F.size("present") > 0) & (F.length("numbered") > 1)
+    found = searched.select("doc_id", "n_words", F.when(any_place, found).otherwise(
         F.array()).cast(f"array<{DETECTION}>").alias("found"))
     parts = found.select(
         "doc_id", "n_words", F.filter("found", lambda d: d["phrase"]).alias("phrases"),
