@@ -26,6 +26,7 @@ from rollcall.session import new_work_dir
 from rollcall.sources import reports, store
 from rollcall.streaming.arrivals import FileArrivals
 from rollcall.streaming.report import StreamingHierarchyReport
+from rollcall.streaming.source import stream_source
 
 
 def _data(spark: SparkSession, root: str) -> ExamData:
@@ -395,7 +396,7 @@ def replace_year(spark: SparkSession, root: str) -> DataFrame:
     path = new_work_dir(spark, "clean-candidates") + "/table"
     store.replace_years(d.clean, path)
     part = d.raw_candidates.where((F.col("year") == 2024) & (F.col("county") == "S"))
-    store.replace_years(cand.load_candidates(part), path)
+    store.replace_years(cand.load_candidates(part), path, years=[2024])
     return store.read_partitioned(spark, path, list(cand.CLEAN_COLUMNS))
 
 
@@ -443,16 +444,17 @@ def incremental_county_load(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_file_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Arrivals of county files by publication day, from the candidates as a stream."""
-    job = FileArrivals(spark, root, new_work_dir(spark, "arrivals"),
-                       file_glob="candidates.parquet")
+    folder, files = stream_source(spark, root, "candidates")
+    job = FileArrivals(spark, folder, new_work_dir(spark, "arrivals"), file_glob=files)
     job.run()
     return job.result()
 
 
 def stream_hierarchy_report(spark: SparkSession, root: str) -> DataFrame:
     """The hierarchy report kept current over the candidates read as a stream."""
-    job = StreamingHierarchyReport(spark, root, root, new_work_dir(spark, "stream-report"),
-                                   file_glob="candidates.parquet")
+    folder, files = stream_source(spark, root, "candidates")
+    job = StreamingHierarchyReport(spark, folder, root, new_work_dir(spark, "stream-report"),
+                                   file_glob=files)
     job.run()
     return job.report()
 

@@ -83,6 +83,12 @@ def _entity_columns() -> list[Column]:
     return [level.cast("int").alias("level"), key.alias("key"), which.alias("_set")]
 
 
+def without_null_keys(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Null text in key columns as empty text, since both give an entity the same key."""
+    text = [c for c, kind in df.dtypes if c in columns and kind == "string"]
+    return df.withColumns({c: F.coalesce(c, F.lit("")) for c in text})
+
+
 def expand_hierarchy(enriched: DataFrame, measures: dict[str, Column],
                      by: tuple[str, ...] = ("cents",)) -> DataFrame:
     """Aggregate rows into the six entity levels, plus the ``by`` columns.
@@ -92,7 +98,7 @@ def expand_hierarchy(enriched: DataFrame, measures: dict[str, Column],
     should be numeric so the aggregate stays a hash aggregate.
     """
     by = list(by)
-    g = enriched.groupingSets(_hierarchy_sets(by), *HIERARCHY_COLUMNS, *by).agg(
+    g = without_null_keys(enriched, HIERARCHY_COLUMNS).groupingSets(_hierarchy_sets(by), *HIERARCHY_COLUMNS, *by).agg(
         *[v.alias(k) for k, v in measures.items()], *_entity_columns())
     return g.select("year", "level", "key", *by, *measures.keys())
 

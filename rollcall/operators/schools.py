@@ -7,7 +7,7 @@ attached, so corrected and added schools get their counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions import cents_of
@@ -57,9 +57,27 @@ def remap_school_codes(schools: DataFrame, mapping: DataFrame) -> DataFrame:
     )
 
 
+def _by_claim(remapped: DataFrame) -> DataFrame:
+    """Registry schools with ``_claim``: 1 for the school that keeps a corrected code.
+
+    A code is shared by the few schools that corrections give it to.
+    """
+    claim = Window.partitionBy(*KEY).orderBy(F.col("registry_id") != F.col("school_id"), "registry_id")
+    return remapped.withColumn("_claim", F.row_number().over(claim))
+
+
+def find_displaced_schools(remapped: DataFrame) -> DataFrame:
+    """Registry schools left out because another one holds their corrected code."""
+    return _by_claim(remapped).where("_claim > 1").drop("_claim")
+
+
 def append_schools(remapped: DataFrame, additions: DataFrame) -> DataFrame:
-    """Add hand-entered schools the registry lacks; a registry row wins a tie."""
-    reg = remapped.select(*SCHOOL_COLUMNS).withColumn("source", F.lit("registry"))
+    """Add hand-entered schools the registry lacks; a registry row wins a tie.
+
+    Of registry schools that share a code after the correction, the one listed
+    under that code stays, else the one of the least listed code.
+    """
+    reg = _by_claim(remapped).where("_claim = 1").select(*SCHOOL_COLUMNS).withColumn("source", F.lit("registry"))
     add = (
         additions.select(*SCHOOL_COLUMNS).dropDuplicates(KEY)
         .join(reg.select(*KEY), KEY, "left_anti")
@@ -120,6 +138,8 @@ appended_schools AS (
   SELECT year, school_id, county, locality, village, environment, school_type, name,
          'registry' AS source
   FROM remapped_schools
+  QUALIFY row_number() OVER (PARTITION BY year, school_id
+                             ORDER BY registry_id <> school_id, registry_id) = 1
   UNION ALL
   SELECT year, school_id, county, locality, village, environment, school_type, name,
          'additions' AS source

@@ -10,6 +10,7 @@ tables and leaves other years alone.
     candidates/             clean candidates
     candidate_quarantine/   unnamed and conflicting records
     appeal_audit/           records whose appeal and final marks disagree
+    displaced_schools/      schools whose corrected code another school is listed under
     orphan_schools/         corrected schools no candidate names (before pruning)
     schools/                the edition's school table with attendance
     hierarchy_report/       the report (Parquet) and hierarchy_report_json/
@@ -19,6 +20,7 @@ tables and leaves other years alone.
 from __future__ import annotations
 
 import os
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,13 +43,18 @@ class Edition:
         self.out = out
         self.spark: SparkSession = data.spark
 
+    @cached_property
+    def years(self) -> list[int]:
+        """The years of this run, one small row each."""
+        return [row["year"] for row in self.data.years.collect()]
+
     def path(self, name: str) -> str:
         return os.path.join(self.out, name)
 
     def _write(self, name: str, df: DataFrame) -> DataFrame:
         """Replace the years of ``df`` in table ``name``; read the table back
         (with the frame's schema, so an empty side output reads as empty)."""
-        replace_years(df, self.path(name))
+        replace_years(df, self.path(name), years=self.years)
         return self.spark.read.schema(df.schema).parquet(self.path(name)).select(*df.columns)
 
     def load_registry(self) -> DataFrame:
@@ -77,6 +84,8 @@ class Edition:
         d = self.data
         self.load_registry()
         self.load_candidates()
+        self._write("displaced_schools", sch.find_displaced_schools(
+            sch.remap_school_codes(d.registry_schools, d.code_mapping)))
         self._write("orphan_schools",
                     sch.find_orphan_schools(d.corrected_schools, d.attendance))
         return self._write("schools", d.schools)

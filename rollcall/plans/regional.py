@@ -12,7 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall import conventions as C
-from rollcall.operators.entities import ENTITY, country_seeds, entity_labels
+from rollcall.operators.entities import (
+    ENTITY,
+    country_seeds,
+    entity_labels,
+    without_null_keys,
+)
 from rollcall.operators.schools import KEY
 from rollcall.operators.stats import mean_of, score_statistics, to_score_double
 from rollcall.plans.hierarchy import (
@@ -61,7 +66,7 @@ def expand_regional(df: DataFrame, measures: dict[str, Column],
     Returns year, level, key, the ``by`` columns and the (numeric) measures.
     """
     by = list(by)
-    g = df.groupingSets(_regional_sets(by), *REGIONAL_COLUMNS, *by).agg(
+    g = without_null_keys(df, REGIONAL_COLUMNS).groupingSets(_regional_sets(by), *REGIONAL_COLUMNS, *by).agg(
         *[v.alias(k) for k, v in measures.items()], *_regional_entity_columns())
     return g.select("year", "level", "key", *by, *measures.keys())
 
@@ -94,6 +99,7 @@ def regional_labels(counts: DataFrame, schools: DataFrame, years: DataFrame,
         *_regional_entity_columns(),
         F.max("environment").alias("_env"), F.max("county").alias("_county"))
     attrs = g.where(F.col("level") == C.LEVEL_COUNTY).select(*ENTITY, "_set", "_env", "_county")
+    attrs = attrs.groupBy(*ENTITY).agg(*[F.max(c).alias(c) for c in ("_set", "_env", "_county")])
     seeds = country_seeds(years).select(*ENTITY, "_set", "_env")
     attrs = attrs.unionByName(seeds, allowMissingColumns=True).withColumns({
         "_school_name": F.lit(None).cast("string"), "_locality": F.lit(None).cast("string")})

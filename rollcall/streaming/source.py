@@ -21,6 +21,20 @@ _TYPES = {"int": IntegerType(), "string": StringType(), "timestamp": TimestampTy
 CANDIDATE_SCHEMA = StructType([StructField(c, _TYPES[t]) for c, t in SCHEMAS["candidates"]])
 
 
+def stream_source(spark: SparkSession, root: str, table: str) -> tuple[str, str]:
+    """The folder to stream ``<table>.parquet`` from, and the pattern of its files.
+
+    A table of several part files is a folder itself; a single file is picked out
+    of the tables folder, because a stream reads folders only.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{root}/{table}.parquet")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return f"{root}/{table}.parquet", "*.parquet"
+    return root, f"{table}.parquet"
+
+
 def candidate_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Read candidate records as Parquet files matching ``file_glob`` arrive in ``folder``."""
