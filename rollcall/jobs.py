@@ -1,8 +1,9 @@
 """One function per named job: ``job(spark, tables_dir) -> DataFrame``.
 
 ``tables_dir`` is a folder holding the input tables as ``<name>.parquet``.
-Each job builds one lazy plan over the whole tables; the caller decides what
-to do with it.
+Each job covers the whole tables.  Tables that several branches of a job share,
+and those that a job stores, are written while the job is called; the rest of the
+plan runs when the caller uses the result.
 """
 
 from __future__ import annotations
@@ -180,13 +181,13 @@ def ingest_year(spark: SparkSession, root: str) -> DataFrame:
 
 def tag_environment(spark: SparkSession, root: str) -> DataFrame:
     """Each candidate urban or rural by its school; unknown schools count as urban."""
-    d = _data(spark, root)
+    d = _data(spark, root).with_stored_clean()
     return ent.tag_environment(d.clean, d.schools).select("year", "candidate_id", "environment")
 
 
 def enrich_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Candidates of known schools with the school's attributes."""
-    d = _data(spark, root)
+    d = _data(spark, root).with_stored_clean()
     return ent.enrich_candidates(d.clean, d.schools)
 
 
@@ -331,13 +332,13 @@ def subject_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 def subject_means(spark: SparkSession, root: str) -> DataFrame:
     """Mean mark per subject for every entity."""
-    d = _data(spark, root)
+    d = _data(spark, root).with_stored_clean()
     return ana.subject_means(d.clean, d.schools, d.expanded)
 
 
 def subject_top_share(spark: SparkSession, root: str) -> DataFrame:
     """Top shares of each subject's marks for every entity."""
-    d = _data(spark, root)
+    d = _data(spark, root).with_stored_clean()
     return ana.subject_top_share(d.clean, d.schools)
 
 
@@ -469,5 +470,5 @@ def school_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def subject_gap(spark: SparkSession, root: str) -> DataFrame:
     """Urban minus rural mean mark per subject for every county and the country."""
-    d = _data(spark, root)
+    d = _data(spark, root).with_stored_clean()
     return ana.subject_gap(ana.subject_means(d.clean, d.schools, d.expanded))

@@ -117,8 +117,8 @@ def state_conflict() -> Column:
     return ~_fields("hi").eqNullSafe(_fields("lo"))
 
 
-def clean_from_state(state: DataFrame) -> DataFrame:
-    """The clean candidate table from a candidate state."""
+def clean_from_state(state: DataFrame, *more: str) -> DataFrame:
+    """The clean candidate table from a candidate state, with columns ``more`` of the state kept."""
     kept = state.where(~state_conflict())
     cols = [
         "year",
@@ -130,7 +130,7 @@ def clean_from_state(state: DataFrame) -> DataFrame:
     marks = []
     for subject, ini, _appeal, fin in C.SUBJECTS:
         marks += resolved_marks(mark(f"hi.{ini}"), mark(f"hi.{fin}"), subject)
-    return kept.select(*cols, *marks)
+    return kept.select(*cols, *marks, *more)
 
 
 def load_candidates(raw: DataFrame) -> DataFrame:
@@ -165,16 +165,19 @@ def check_candidate_keys(raw: DataFrame) -> DataFrame:
     """Candidate codes with more than one record in a year.
 
     ``versions`` counts publication times, ``distinct_rows`` distinct records,
-    and ``conflict`` tells whether the latest records disagree.
+    and ``conflict`` tells whether the latest records disagree.  Equal records are
+    folded first, so that a single distinct count is left for each candidate.
     """
     fields = [F.col(c) for c in RECORD_FIELDS]
     return (
         raw.where(F.col("name").isNotNull())
+        .groupBy("year", "name", "published_at", *fields)
+        .agg(F.count(F.lit(1)).alias("copies"))
         .groupBy("year", "name")
         .agg(
-            F.count(F.lit(1)).alias("records"),
+            F.sum("copies").alias("records"),
             F.count_distinct("published_at").alias("versions"),
-            F.count_distinct(F.struct("published_at", *fields)).alias("distinct_rows"),
+            F.count(F.lit(1)).alias("distinct_rows"),
             F.max(F.struct(F.col("published_at").alias("ts"), *fields)).alias("hi"),
             F.min(F.struct((-_micros("published_at")).alias("neg_ts"), *fields)).alias("lo"),
         )

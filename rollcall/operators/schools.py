@@ -15,6 +15,13 @@ from rollcall.functions import cents_of
 SCHOOL_COLUMNS = ("year", "school_id", "county", "locality", "village",
                   "environment", "school_type", "name")
 KEY = ["year", "school_id"]
+COUNT_KEY = ["year", "county", "school_id", "cents"]
+
+
+def score_cents(clean: DataFrame, *more: str) -> DataFrame:
+    """The columns candidates are counted by; cents is NULL for absentees."""
+    cents = F.when(F.col("score") > 0, cents_of("score"))
+    return clean.select("year", "county", "school_id", cents.alias("cents"), *more)
 
 
 def score_counts(clean: DataFrame) -> DataFrame:
@@ -24,12 +31,7 @@ def score_counts(clean: DataFrame) -> DataFrame:
     so the large table is aggregated once, with map-side partial aggregation,
     before any join.
     """
-    cents = F.when(F.col("score") > 0, cents_of("score"))
-    return (
-        clean.select("year", "county", "school_id", cents.alias("cents"))
-        .groupBy("year", "county", "school_id", "cents")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-    )
+    return score_cents(clean).groupBy(*COUNT_KEY).agg(F.count(F.lit(1)).alias("cnt"))
 
 
 def school_attendance(counts: DataFrame) -> DataFrame:

@@ -53,13 +53,11 @@ class ExamData:
             d.__dict__["selection"] = selection
         return d
 
-    @classmethod
-    def with_candidate_state(cls, spark: SparkSession, root: str, state: DataFrame,
-                             **conventions) -> "ExamData":
-        """The pipeline of a tables folder, with candidates given as a merged state."""
-        d = cls(spark, root, **conventions)
-        d.__dict__["candidate_state"] = state
-        return d
+    def with_stored_clean(self) -> "ExamData":
+        """Write the clean candidates first, for jobs that read them beside the score
+        counts made from them: the records are then aggregated once, not twice."""
+        self.__dict__["clean"] = materialize(self.clean)
+        return self
 
     # inputs
     @cached_property

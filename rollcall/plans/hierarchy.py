@@ -21,7 +21,6 @@ from rollcall.operators.registry import REGISTRY_SCHOOLS_SQL
 from rollcall.operators.schools import SCHOOLS_SQL
 from rollcall.operators.stats import mean_of, score_statistics, to_score_double
 
-ATTRIBUTE_AGGS = ("_set", "_env", "_school_name", "_county", "_locality")
 SHARE_COLUMNS = [f"{x}{p}" for p in C.TOP_SHARES for x in ("n", "m")]
 BIN_COLUMNS = [f"p{b}" for b in C.BINS]
 REPORT_COLUMNS = (["year", "level", "key", "label", "environment", "present", "absent", "mean"]

@@ -1,126 +1,42 @@
-"""Per-candidate streaming state: the latest record, and score-count deltas.
-
-Keyed by (year, name) in Spark's state store (``applyInPandasWithState``),
-each candidate keeps the publication time of its latest records, one of them,
-and whether records at that time disagree.  A micro-batch touches only the
-candidates it carries.  For each, the function emits the change in the score
-counts: -1 for the clean row the candidate contributed before, +1 for the one
-it contributes now (nothing for a conflict).  Folding the deltas gives the
-same score counts as cleaning every record at once, whatever the arrival
-order, and a replayed batch restores the state it started from.
-
-The per-key Python work is the small helper the state store needs; all
-grouping, shuffling and state handling is Spark's.
+"""Candidates of a stream: what each micro-batch brings, and how it changes the score counts.
+
+A micro-batch stores the state of the candidates it carries (see
+:func:`rollcall.operators.candidates.candidate_state`).  Merged with what earlier
+batches stored for the same candidates, it gives the clean row that each of them
+contributed before and the one that it contributes now.  Their difference is the
+batch's change of the score counts: folding all changes gives the counts of
+cleaning every record at once, whatever the arrival order.
 """
 
 from __future__ import annotations
 
-import json
-import math
-import re
-import sys
-from decimal import ROUND_HALF_UP, Decimal
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from rollcall.operators.candidates import RECORD_FIELDS
+from rollcall.operators.candidates import clean_from_state
+from rollcall.operators.schools import COUNT_KEY, score_cents
 
 DELTA_SCHEMA = "year int, county string, school_id long, cents long, cnt long"
-STATE_SCHEMA = "ts long, conflict boolean, record string"
-
-_SPACE = re.compile(r"^[ \t\n\x0b\f\r]+|[ \t\n\x0b\f\r]+$")
-_DIGITS = re.compile(r"[0-9]+")
-_LONG_MAX = (1 << 63) - 1
-
-
-def _plain(v):
-    if v is None or (isinstance(v, float) and math.isnan(v)):
-        return None
-    return v
-
-
-def school_id_of(code):
-    """The school code as an integer after stripping white space; None unless all digits."""
-    if code is None:
-        return None
-    s = _SPACE.sub("", code)
-    if not _DIGITS.fullmatch(s):
-        return None
-    n = int(s)
-    return n if n <= _LONG_MAX else None
-
-
-def present_cents(mev):
-    """Score in cents when present (score > 0 on the decimal(4,2) grid), else None."""
-    if mev is None or (isinstance(mev, float) and math.isnan(mev)):
-        return None
-    d = Decimal(repr(float(mev))).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
-    if abs(d) >= 100 or d <= 0:
-        return None
-    return int(d * 100)
-
-
-def _contribution(year, record: dict):
-    return (year, record["county"], school_id_of(record["schoolCode"]),
-            present_cents(record["mev"]))
-
-
-def fold_candidate(key, batches, state):
-    """State update for one candidate; yields its score-count deltas."""
-    year = key[0]
-    best_ts, records = None, set()
-    for pdf in batches:
-        ts = (pdf["published_at"].astype("int64") // 1000).tolist()
-        cols = [pdf[c].tolist() for c in RECORD_FIELDS]
-        for i, t in enumerate(ts):
-            text = json.dumps([_plain(c[i]) for c in cols])
-            if best_ts is None or t > best_ts:
-                best_ts, records = t, {text}
-            elif t == best_ts:
-                records.add(text)
-    old = state.get if state.exists else None
-    if old is not None and old[0] > best_ts:
-        return
-    if old is not None and old[0] == best_ts:
-        records.add(old[2])
-        record = old[2]
-        conflict = bool(old[1]) or len(records) > 1
-    else:
-        record = min(records)
-        conflict = len(records) > 1
-    state.update((best_ts, conflict, record))
-    before = None if old is None or old[1] else _contribution(year, _decode(old[2]))
-    after = None if conflict else _contribution(year, _decode(record))
-    if before == after:
-        return
-    rows = ([before + (-1,)] if before is not None else []) + \
-           ([after + (1,)] if after is not None else [])
-    yield pd.DataFrame({name: [r[i] for r in rows]
-                        for i, name in enumerate(("year", "county", "school_id", "cents", "cnt"))})
-
-
-def _decode(text: str) -> dict:
-    return dict(zip(RECORD_FIELDS, json.loads(text)))
+KEY = ["year", "name"]
 
 
-def score_count_deltas(records: DataFrame) -> DataFrame:
-    """Streaming score-count deltas from a stream of candidate records.
+def score_count_deltas(states: DataFrame, batch_id: int) -> DataFrame:
+    """Changes of the score counts by one batch, from the states stored with their ``batch_id``.
 
-    The helpers of this module are sent to the Python workers by value, so
-    the stream runs whether or not the package is installed on executors.
+    Later batches are ignored, so a batch that is replayed gives the same changes.
     """
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    named = records.where(F.col("name").isNotNull()).select(
-        "year", "name", "published_at", *RECORD_FIELDS)
-    return named.groupBy("year", "name").applyInPandasWithState(
-        fold_candidate, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    arrived = states.where(F.col("batch_id") == batch_id)
+    earlier = states.where(F.col("batch_id") < batch_id).join(arrived.select(*KEY), KEY, "left_semi")
+    old = F.col("batch_id") < batch_id
+    merged = earlier.unionByName(arrived).groupBy(*KEY).agg(
+        F.struct(F.lit(1).alias("sign"), F.max("hi").alias("hi"), F.min("lo").alias("lo")).alias("now"),
+        F.struct(F.lit(-1).alias("sign"), F.max(F.when(old, F.col("hi"))).alias("hi"),
+                 F.min(F.when(old, F.col("lo"))).alias("lo")).alias("before"))
+    sides = merged.select(*KEY, F.inline(F.array("now", "before"))).where(F.col("hi").isNotNull())
+    return (score_cents(clean_from_state(sides, "sign"), "sign")
+            .groupBy(*COUNT_KEY).agg(F.sum("sign").alias("cnt")).where(F.col("cnt") != 0))
 
 
 def fold_deltas(deltas: DataFrame) -> DataFrame:
     """Score counts (year, county, school_id, cents, cnt) from stored deltas."""
-    return (deltas.groupBy("year", "county", "school_id", "cents")
-            .agg(F.sum("cnt").alias("cnt")).where(F.col("cnt") != 0))
+    return deltas.groupBy(*COUNT_KEY).agg(F.sum("cnt").alias("cnt")).where(F.col("cnt") != 0)

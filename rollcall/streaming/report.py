@@ -1,13 +1,13 @@
 """Keep the hierarchy report current while candidate records stream in.
 
-Candidates are folded in Spark's state store (see
+Every micro-batch is merged with what earlier ones stored for its candidates (see
 :mod:`rollcall.streaming.candidate_state`): a later record replaces an earlier
 one and its old score leaves every entity, exact repeats count once, records
 equal in time but different drop the candidate, and a file published days
-late is applied like any other (nothing is dropped for lateness).  Each
-micro-batch writes its score-count deltas under its batch id (overwritten if
-the batch is replayed), and the report is rebuilt from the folded counts, a
-table the size of schools times score values, with the static registry
+late is applied like any other (nothing is dropped for lateness).  A batch
+writes its candidates and its changes of the score counts under its batch id
+(overwritten if the batch is replayed), and the report is rebuilt from the folded
+counts, a table the size of schools times score values, with the static registry
 tables; its years are replaced after every batch.
 """
 
@@ -16,7 +16,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType, StructField, StructType
 
+from rollcall.operators.candidates import candidate_state
 from rollcall.plans import hierarchy as hier
 from rollcall.plans.exam import ExamData
 from rollcall.session import materialize
@@ -34,6 +36,7 @@ class StreamingHierarchyReport:
         self.spark = spark
         self.source = source
         self.tables_dir = tables_dir
+        self.states = os.path.join(work_dir, "states")
         self.deltas = os.path.join(work_dir, "deltas")
         self.report_path = os.path.join(work_dir, "report")
         self.checkpoint = os.path.join(work_dir, "checkpoint")
@@ -53,11 +56,16 @@ class StreamingHierarchyReport:
         return hier.hierarchy_report(d.expanded, d.years, d.labels)
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        fold_deltas(batch).write.mode("overwrite").parquet(batch_folder(self.deltas, batch_id))
+        arrived = candidate_state(batch)
+        (arrived.write.mode("overwrite").partitionBy("year")
+         .parquet(batch_folder(self.states, batch_id)))
+        schema = StructType([*arrived.schema, StructField("batch_id", LongType())])
+        states = self.spark.read.schema(schema).parquet(self.states)
+        (score_count_deltas(states, batch_id)
+         .write.mode("overwrite").parquet(batch_folder(self.deltas, batch_id)))
         if self.refresh:
             replace_years(self.report(), self.report_path)
 
     def run(self) -> None:
         stream = candidate_stream(self.spark, self.source, self.file_glob, self.max_files)
-        deltas = score_count_deltas(stream)
-        run_available(deltas.writeStream.foreachBatch(self._write_batch), self.checkpoint)
+        run_available(stream.writeStream.foreachBatch(self._write_batch), self.checkpoint)

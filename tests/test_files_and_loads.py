@@ -77,11 +77,29 @@ def test_upsert_equals_full_load_for_any_cutoff(spark, scratch):
         _, diffs = compare(merged, cleaning.LOAD_CANDIDATES_SQL, root)
         assert not diffs, (cutoff, diffs)
     # merging the same batch again changes nothing
-    state = merge.read_state(spark, os.path.join(scratch, "0", "state-v2"))
+    state = merge.CandidateStore(spark, os.path.join(scratch, "0")).state()
     again = merge.upsert(state, raw.where(F.unix_micros("published_at") >= median))
     assert _rows(cand.clean_from_state(again)) == _rows(cand.clean_from_state(state))
 
 
+def test_upsert_quarantines_like_a_full_load_and_leaves_other_years(spark, scratch):
+    raw = read_table(spark, tables_dir(ODD), "candidates")
+    median = merge.median_publication_micros(raw)
+    merge.upsert_candidates(spark, raw, median, scratch)
+    kept = spark.read.parquet(os.path.join(scratch, "quarantine"))
+    expected = cand.quarantine_candidates(raw)
+    assert expected.count() > 0
+    assert _rows(kept.select(*expected.columns)) == _rows(expected)
+
+    def files(year):
+        return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns
+                for d, _, names in os.walk(scratch) if f"year={year}" in d for f in names}
+
+    before = files(2023), files(2024)
+    merge.CandidateStore(spark, scratch).merge(raw.where("year = 2024"), raw)
+    assert files(2023) == before[0] and files(2024) != before[1]
+
+
 def test_file_by_file_load_survives_stops(spark, scratch):
     root = tables_dir("sf0.001")
     raw = read_table(spark, root, "candidates")

@@ -2,14 +2,18 @@
 
 import pytest
 from conftest import tables_dir
+from pyspark.sql import functions as F
 
 from rollcall import jobs
+from rollcall.operators import candidates as cand
 from rollcall.plans import analysis as ana
 from rollcall.plans import dashboard as dash
 from rollcall.plans import hierarchy as hier
 from rollcall.plans import regional as regi
 from rollcall.plans import reports as rep
 from rollcall.plans.exam import ExamData
+from rollcall.sources.tables import read_table
+from rollcall.streaming.candidate_state import score_count_deltas
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -44,6 +48,19 @@ def test_no_python_and_no_single_partition(data):
         assert "SinglePartition" not in text, name
 
 
+def test_stream_and_key_check_keep_to_spark_operators(spark):
+    raw = read_table(spark, tables_dir("sf0.001"), "candidates")
+    states = cand.candidate_state(raw).withColumn("batch_id", F.lit(1).cast("long"))
+    text = plan_text(score_count_deltas(states, 1))
+    assert not any(node in text for node in PYTHON_NODES) and "Pandas" not in text
+    assert "Expand" not in plan_text(cand.check_candidate_keys(raw))  # no copies of each record
+
+
+def test_jobs_with_clean_candidates_aggregate_the_records_once(spark):
+    for job in (jobs.tag_environment, jobs.subject_top_share):
+        assert "candidates.parquet" not in plan_text(job(spark, tables_dir("sf0.001")))
+
+
 def test_every_window_is_partitioned(data):
     for name, df in _plans(data).items():
         for line in plan_text(df).splitlines():
