@@ -9,7 +9,7 @@ into blocks, with a task for every two blocks, so no task grows with its bucket.
 
 Texts of fewer words than an n-gram have one n-gram of all their words.  Texts
 without words, and rows without an id, are linked to nothing.  Rows that share an
-id are one document if their texts are equal.
+id are one document and must have equal texts: ids tell different texts apart.
 """
 
 from __future__ import annotations
