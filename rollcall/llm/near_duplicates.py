@@ -239,6 +239,10 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, block:
 
 
 def one_of_each(documents: DataFrame) -> DataFrame:
-    """The documents without those that are connected to one of a smaller id."""
-    others = near_duplicates(documents).filter("class_id < doc_id").select("doc_id")
-    return documents.join(others, "doc_id", "left_anti").select(*documents.columns)
+    """The documents without those that are connected to one of a larger id.
+
+    Line dedup leaves a shared line in the largest id that holds it, so of near
+    copies the largest has the most text.
+    """
+    kept = near_duplicates(documents).groupBy("class_id").agg(F.max("doc_id").alias("kept"))
+    return documents.join(kept, documents["doc_id"].eqNullSafe(kept["kept"]), "left_semi")

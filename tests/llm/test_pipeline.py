@@ -1,6 +1,7 @@
 """The stages' effects on a small table folder, and their columns."""
 
 import os
+import random
 
 from conftest import tables_dir
 
@@ -24,3 +25,20 @@ def test_pipeline_keeps_clean_documents(spark):
         docs = kept
     tokens = corpus_pipeline.to_tokens(spark, docs, folder)
     assert tokens.count() == docs.count()
+
+
+def test_shared_lines_outlive_near_copies(spark):
+    """Made-up groups of near copies that share a line: it stays in the copy that is kept."""
+    import corpus_pipeline
+
+    rng = random.Random(5)
+    texts, shared = [], [f"a line that all near copies of group {group} share" for group in range(4)]
+    for line in shared:
+        body = " ".join("".join(rng.choice("abcdefgh") for _ in range(4)) for _ in range(150))
+        texts += [f"{body} {ending}\n{line}" for ending in ("one", "two", "three", "four")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for stage in (corpus_pipeline.drop_shared_lines, corpus_pipeline.keep_one_of_each):
+        docs = corpus_pipeline.materialize(stage(spark, docs, ""))
+    kept = [r.text.split("\n") for r in docs.collect()]
+    assert len(kept) == len(shared)
+    assert sorted(line for lines in kept for line in lines[1:]) == shared
