@@ -17,11 +17,11 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.llm.common import LETTER
 from rollcall.llm.license_rules import PHRASE_KEYWORDS, PHRASES, LicenseRule, license_rules
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-LETTER = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 DETECTION = "struct<start:int,after:int,priority:int,label:string,phrase:boolean>"
 # The score of a document by the priority of its best detection.
 SCORES = {1: 0.5, 2: 0.8, 3: 1.0}

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.common import words_of
+from rollcall.llm.common import LETTER, words_of
 from rollcall.llm.components import components
 from rollcall.session import materialize
 
@@ -242,7 +242,10 @@ def one_of_each(documents: DataFrame) -> DataFrame:
     """The documents without those that are connected to one of a larger id.
 
     Line dedup leaves a shared line in the largest id that holds it, so of near
-    copies the largest has the most text.
+    copies the largest has the most text.  Of the texts without words one stays.
     """
-    kept = near_duplicates(documents).groupBy("class_id").agg(F.max("doc_id").alias("kept"))
+    worded = F.coalesce("text", F.lit("")).rlike(LETTER)
+    kept = near_duplicates(documents.filter(worded)).groupBy("class_id").agg(F.max("doc_id").alias("kept"))
+    wordless = documents.filter(~worded).groupBy(F.isnull("doc_id")).agg(F.max("doc_id").alias("kept"))
+    kept = kept.select("kept").union(wordless.select("kept"))
     return documents.join(kept, documents["doc_id"].eqNullSafe(kept["kept"]), "left_semi")

@@ -83,7 +83,8 @@ def test_similarity_join_matches_all_pairs(spark):
         assert {r.doc_id: (r.class_id, r.n_links) for r in got} == expected
     kept = near_duplicates.one_of_each(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id for r in kept.collect()) == sorted({c: i for i, (c, _) in sorted(expected.items())}.values())
+    last = {c if grams(texts[i]) else None: i for i, (c, _) in sorted(expected.items())}
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(last.values())
 
 
 def test_similarity_join_of_odd_tables(spark):

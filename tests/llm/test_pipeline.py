@@ -42,3 +42,14 @@ def test_shared_lines_outlive_near_copies(spark):
     kept = [r.text.split("\n") for r in docs.collect()]
     assert len(kept) == len(shared)
     assert sorted(line for lines in kept for line in lines[1:]) == shared
+
+
+def test_emptied_copies_are_reduced(spark):
+    """Exact copies that line dedup leaves without words don't all stay; rows without an id do."""
+    import corpus_pipeline
+
+    text = "a first long line of the copied text\nand a second long line of the same text"
+    docs = spark.createDataFrame([*((i, text) for i in range(9)), (None, ""), (None, "...")], "doc_id long, text string")
+    for stage in (corpus_pipeline.drop_shared_lines, corpus_pipeline.keep_one_of_each):
+        docs = corpus_pipeline.materialize(stage(spark, docs, ""))
+    assert {(r.doc_id, r.text) for r in docs.collect()} == {(8, text), (7, ""), (None, ""), (None, "...")}
