@@ -143,7 +143,7 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
         part = np.zeros((len(sets), width), dtype=np.float32)
         part[owner[at], column[at] - start] = 1
         total += part @ part.T
-    return total
+    return total.astype(float)
 
 
 def compare_unit(unit: pd.DataFrame, similarity: float) -> pd.DataFrame:

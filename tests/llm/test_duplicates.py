@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 from rollcall.llm import line_dedup, near_duplicates
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -106,3 +107,12 @@ def test_overlaps():
         for j in range(5):
             if i != j:
                 assert got[i, j] == len(np.intersect1d(sets[i], sets[j]))
+
+
+def test_exact_ties_are_linked_in_any_company():
+    sets = [np.arange(44), np.arange(55), np.arange(100, 150)]
+    unit = pd.DataFrame({"key": 1, "left": 0, "right": 0, "block": 0, "node": range(3), "copies": 1,
+                         "keys": [[1]] * 3, "grams": [s.astype(np.uint64).tobytes() for s in sets]})
+    for classes in (2, 3):
+        got = near_duplicates.compare_unit(unit[:classes], 0.8)
+        assert got.to_numpy().tolist() == [[0, 0, 1], [1, 0, 1]]
