@@ -84,10 +84,12 @@ redistributions bsd 2 redistributions of source code must retain the above copyr
 redistributions bsd 2 redistributions in binary form must reproduce the above copyright notice
 endorse bsd-3-clause 3 may be used to endorse or promote products derived from this software
 bsd bsd 1 bsd licen[sc]ed?
-bsd bsd-2-clause 2 (?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)(?: licen[sc]e)?
+bsd bsd-2-clause 2 (?:bsd 2 clause|2 clause bsd|simplified bsd)(?: licen[sc]e)?
+freebsd bsd-2-clause 2 freebsd(?: licen[sc]e)?
 bsd bsd-3-clause 2 (?:bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd)(?: licen[sc]e)?
 bsd bsd-4-clause 2 (?:bsd 4 clause|4 clause bsd|original bsd)(?: licen[sc]e)?
-bsd bsd-0-clause 2 (?:bsd 0 clause|0 clause bsd|zero clause bsd|0bsd)(?: licen[sc]e)?
+bsd bsd-0-clause 2 (?:bsd 0 clause|0 clause bsd|zero clause bsd)(?: licen[sc]e)?
+0bsd bsd-0-clause 2 0bsd(?: licen[sc]e)?
 mozilla mpl 1 mozilla public licen[sc]e
 mozilla mpl-2.0 2 mozilla public licen[sc]e(?: version| v)? 2(?: 0)?
 mozilla mpl-1.1 2 mozilla public licen[sc]e(?: version| v)? 1 1
@@ -126,7 +128,7 @@ open ofl-1.1 2 open font licen[sc]e(?: version)?(?: 1 1)?
 open odbl-1.0 2 open (?:data commons open )?database licen[sc]e
 open odc-by-1.0 2 open data commons attribution licen[sc]e
 open ogl-3.0 2 open government licen[sc]e(?: version| v)?(?: 3 0)?
-open openldap 2 openldap public licen[sc]e
+openldap openldap 2 openldap public licen[sc]e
 sil ofl-1.1 2 sil open font licen[sc]e(?: version)?(?: 1 1)?
 commons cc 1 creative commons(?: licen[sc]es?)?
 commons cc-by 2 creative commons attribution(?: licen[sc]e)?
@@ -167,12 +169,12 @@ creativecommons cc0-1.0 3 creativecommons org publicdomain zero
 domain public-domain 1 (?:in|into|to) the public domain
 domain public-domain 2 dedicated to the public domain
 reserved all-rights-reserved 1 all rights reserved
-reproduced all-rights-reserved 2 may not be (?:reproduced|copied|distributed) without (?:the )?(?:prior )?(?:written )?permission
+permission all-rights-reserved 2 may not be (?:reproduced|copied|distributed) without (?:the )?(?:prior )?(?:written )?permission
 eula proprietary 1 eula
 proprietary proprietary 2 proprietary and confidential
 llama llama 2 llama \d(?: \d)? community licen[sc]e
 openrail openrail 1 openrail(?: m)?
-rail openrail 2 responsible ai licen[sc]e
+responsible openrail 2 responsible ai licen[sc]e
 elastic elastic-2.0 2 elastic licen[sc]e(?: 2 0)?
 server sspl-1.0 2 server side public licen[sc]e
 business busl-1.1 2 business source licen[sc]e(?: 1 1)?

@@ -16,6 +16,10 @@ TEXTS = {
     "É CC-BY é " * 300: "cc-by",
     "Creative Commons Attribution-ShareAlike 4.0 International": "cc-by-sa-4.0",
     "SPDX-License-Identifier: BSD-3-Clause": "bsd-3-clause",
+    "It may not be copied without permission.": "all-rights-reserved",
+    "May not be distributed without the prior written permission": "all-rights-reserved",
+    "FreeBSD licence": "bsd-2-clause",
+    "0BSD": "bsd-0-clause",
     "word " * 30000 + "apache license": "apache",
 }
 
@@ -38,8 +42,25 @@ def test_phrases_and_labels(spark):
     assert licenses.license_report(docs.limit(0)).collect() == []
 
 
+def written_out(pattern):
+    """Every text that a signature describes, with one example for any word or digit."""
+    pattern = pattern.replace(r"\S+", "any").replace(r"\d", "4")
+    inner = re.search(r"\(\?:([^()]*)\)(\??)|\[(\w+)\]()|(\w| )(\?)", pattern)
+    if not inner:
+        return {pattern}
+    group, maybe, letters, _, single, _ = inner.groups()
+    choices = group.split("|") if group is not None else list(letters or single)
+    if maybe or single:
+        choices.append("")
+    return set().union(*(written_out(pattern[:inner.start()] + c + pattern[inner.end():]) for c in choices))
+
+
 def test_rules_hold_their_keyword():
     rules = license_rules()
     assert len(rules) > 200
     for r in rules:
-        re.compile(licenses.numbered(r.pattern))
+        signature = re.compile(licenses.numbered(r.pattern))
+        for text in written_out(r.pattern):
+            words = text.split()
+            assert r.keyword in words, (r, text)
+            assert signature.fullmatch("".join(f"{w}#{i} " for i, w in enumerate(words))), (r, text)
