@@ -5,7 +5,8 @@ insults, threats and slurs against all words, insults near a second-person word,
 capitals, exclamation marks, and disguised spellings.  A lexicon of words and word
 stems that mark toxic documents is learned too, since no list knows every language.
 A labelled sample is cut in three: for the learned lexicon, the trees and the
-calibration, so that none is judged on what another has learned from.
+calibration, so that none is judged on what another has learned from.  Where labels
+don't suffice for that, the score follows from the density of insults alone.
 
 Null and empty texts have all features 0 and get a score like any other.
 """
@@ -20,14 +21,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DoubleType
 
 from rollcall.llm.common import words_of
-from rollcall.llm.labels import fold, labelled_sample
+from rollcall.llm.labels import fold, stratified_sample
 from rollcall.session import materialize
 
 TRAINING_DOCUMENTS = 15000
@@ -35,7 +36,9 @@ FOLDS = 4
 HELD_OUT = 2
 THRESHOLD = 0.3
 # What fifths of the sample serve: 0 the lexicon, 1 the trees, 2 the calibration.
-PARTS = [0, 0, 1, 1, 2]
+PARTS = [0, 1, 2, 0, 1]
+# Insults among 1,000 words, addressed ones counted twice, at which the score without a model is 1 - 1/e.
+INSULT_DENSITY = 50
 
 # Words that insult a person, in English, German, French and Spanish.
 INSULTS = """
@@ -142,26 +145,29 @@ class ToxicityModel:
 def fit_on(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_DOCUMENTS) -> ToxicityModel | None:
     """Fit to about ``rows`` labelled documents outside the held-out fold.
 
-    None if a third of the sample doesn't hold both labels.
+    None if there are too few documents of a label for each part to hold one.
     """
     usable = fold(F.col("doc_id"), FOLDS) != HELD_OUT
-    sample = materialize(labelled_sample(documents, labels, "toxic", usable, rows).withColumn(
-        "part", F.element_at(F.lit(PARTS), (fold(F.col("doc_id"), len(PARTS)) + 1).cast("int"))))
+    sample = materialize(stratified_sample(documents, labels, "toxic", usable, rows, PARTS))
     if sample.select("part", F.col("label") > 0).distinct().count() < 6:
         return None
     learned = learn_terms(sample.filter("part = 0"))
     measured = materialize(sample.filter("part > 0").select(
-        "part", "label", features(F.col("text"), learned).alias("features")).coalesce(4))
+        "part", "label", "weight", features(F.col("text"), learned).alias("features")).coalesce(4))
     trees = GBTClassifier(maxIter=20, maxDepth=3, stepSize=0.2, seed=1).fit(measured.filter("part = 1"))
-    scored = trees.transform(measured.filter("part = 2")).select("label", "probability")
+    scored = trees.transform(measured.filter("part = 2")).select("label", "weight", "probability")
     return ToxicityModel(
-        learned, trees, IsotonicRegression(featuresCol="probability", featureIndex=1).fit(scored))
+        learned, trees, IsotonicRegression(
+            featuresCol="probability", featureIndex=1, weightCol="weight").fit(scored))
 
 
 def with_toxicity(documents: DataFrame, model: ToxicityModel | None, into: str = "score") -> DataFrame:
-    """Ids of the documents with their probability to be toxic; 0 if no model could be fitted."""
+    """Ids of the documents with their probability to be toxic, or a score from insults if there is no model."""
     if model is None:
-        return documents.select("doc_id", F.lit(0.0).alias(into))
+        found = documents.select("doc_id", vector_to_array(features(F.col("text"), frozenset())).alias("f"))
+        # All insults, those near a second-person word, and disguised ones.
+        density = F.col("f")[0] + F.col("f")[4] + F.col("f")[8]
+        return found.select("doc_id", (1 - F.exp(-density / INSULT_DENSITY)).alias(into))
     scored = model.trees.transform(
         documents.select("doc_id", features(F.col("text"), model.learned).alias("features")))
     scored = model.calibration.transform(scored.select("doc_id", "probability"))

@@ -48,6 +48,18 @@ def test_toxicity_finds_held_out_documents(spark):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+@pytest.mark.parametrize("toxic_labels", [0, 2, 12])
+def test_toxicity_with_few_toxic_labels(spark, toxic_labels):
+    """Insulting documents, made up for the test, are found however few of them have a label."""
+    documents, labels = corpus(spark, insult)
+    known = truth(labels, "toxic")
+    toxic = [i for i in known if known[i] and zlib.crc32(str(i).encode()) % 4 != 2]
+    few = labels.filter(~labels.doc_id.isin(toxic[toxic_labels:]) & (labels.toxic.isNotNull()))
+    got = {r.doc_id: r.score for r in toxicity.toxicity_report(documents, few).collect()}
+    mean = lambda label: np.mean([got[i] for i in known if known[i] == label])
+    assert mean(1) > 0.2 + mean(0)
+
+
 def test_quality_finds_held_out_documents(spark):
     documents, labels = corpus(spark, junk)
     got = {r.doc_id: r for r in line_quality.quality_report(documents, labels).collect()}
