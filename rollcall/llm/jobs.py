@@ -8,9 +8,11 @@ from rollcall.llm import (
     archives,
     byte_pairs,
     contamination,
+    copy_groups,
     licenses,
     line_dedup,
     line_quality,
+    phrases,
     quality_rules,
     toxicity,
     url_filter,
@@ -68,3 +70,13 @@ def license_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def capture_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page written to web archives and read back through their index."""
     return archives.capture_report(table(spark, tables_dir, "pages"))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of near copies of every document."""
+    return copy_groups.near_copies(table(spark, tables_dir, "documents"))
+
+
+def phrase_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language that hold together best."""
+    return phrases.collocations(table(spark, tables_dir, "documents"))
