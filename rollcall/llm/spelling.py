@@ -6,7 +6,9 @@ gets two pivots, its cheapest disjoint pair among its rarest bigrams, and a gram
 prefix, the occurrences of its three rarest bigrams.  Of two near words, one has a
 pivot that is in the other's prefix, and the edit lies on one side of it: the text
 from there to the other end of the word is equal and ends at the same position.
-That text is the key of the index; what it finds is verified by edit distance.
+That text is the key of the index.  If it is short, half of the text on the edited
+side is added, for one edit leaves the first or the last half as it was.  What the
+index finds is verified by edit distance.
 
 Rows with a null word don't count.  Words of fewer than ``least_length`` characters, or
 found fewer than ``least_count`` times, are left out.  Of equally frequent near words
@@ -20,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +35,10 @@ FORM_RATIO = 10
 # Bigrams are counted in this many slots; letters up to U+00FF never share one.
 SLOTS = 1 << 16
 
-KEYS_TYPE = pa.struct([("pivots", pa.list_(pa.string())), ("prefix", pa.list_(pa.string()))])
+# Equal text of this many characters is a key by itself.
+LONG_TEXT = 6
+
+KEYS_TYPE = pa.struct([("pivots", pa.list_(pa.int64())), ("prefix", pa.list_(pa.int64()))])
 
 
 def bigrams(word: str) -> list[int]:
@@ -71,14 +77,29 @@ def cheapest_pair(positions: list[int], costs: list[int]) -> tuple[int, int]:
     return pair
 
 
-def gram_keys(word: str, counts: list[int], order: list[int]) -> tuple[list[str], list[str]]:
-    """Keys of a word's pivots and of its gram prefix: the text up to the gram's end, and from its start on."""
+def side_keys(side: str, equal: str, edited: str) -> list[str]:
+    """Keys of a word whose text ``equal`` stays whole while ``edited``, the rest from there on, has the edit."""
+    if len(equal) >= LONG_TEXT:
+        return [side + equal]
+    found = []
+    for longer in (len(edited), len(edited) + 1):  # of the two words' edited sides
+        half = longer // 2
+        found.append(f"{side}{equal} {longer} first {edited[:half]}")
+        found.append(f"{side}{equal} {longer} last {edited[len(edited) - half:]}")
+    return found
+
+
+def gram_keys(word: str, counts: list[int], order: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed keys of a word's pivots, and of its gram prefix."""
     grams = bigrams(word)
     last = sorted(order[g] for g in grams)[2]
     prefix = [i for i, g in enumerate(grams) if order[g] <= last]
     pivots = cheapest_pair(prefix, [counts[grams[i]] for i in prefix])
-    keys = lambda positions: [k for i in positions for k in ("<" + word[:i + 2], ">" + word[i:])]
-    return keys(pivots), keys(prefix)
+    keys = {i: side_keys("<", word[:i + 2], word[i + 2:]) + side_keys(">", word[:i - 1:-1] if i else word[::-1], word[:i][::-1])
+            for i in prefix}
+    hashed = lambda positions: np.array(
+        [xxhash.xxh3_64_intdigest(k) for k in {k for i in positions for k in keys[i]}], dtype=np.uint64).view(np.int64)
+    return hashed(pivots), hashed(prefix)
 
 
 def near_pairs(words: DataFrame) -> DataFrame:
@@ -91,7 +112,7 @@ def near_pairs(words: DataFrame) -> DataFrame:
     order[np.argsort(counts, kind="stable")] = np.arange(SLOTS)
     order = order.tolist()
 
-    @F.arrow_udf("struct<pivots:array<string>,prefix:array<string>>")
+    @F.arrow_udf("struct<pivots:array<bigint>,prefix:array<bigint>>")
     def keys(column: pa.Array) -> pa.Array:
         found = [gram_keys(w, counts, order) for w in column.to_pylist()]
         return pa.array([{"pivots": p, "prefix": x} for p, x in found], KEYS_TYPE)
