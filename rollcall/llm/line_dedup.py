@@ -111,7 +111,8 @@ def clean_lines(documents: DataFrame, lines: DataFrame, runs: LineRuns) -> DataF
     ``lines`` are the documents' ``line_keys``; ``runs`` hold all lines of the corpus.
     """
     gone, into = free_name(documents, "gone"), free_name(documents, "cleaned")
-    dropped = lines.join(runs.shared(), "line").filter("doc_id <> keeper").groupBy("doc_id").agg(
+    # Stored, the shared lines are a plain side of the join: a line of very many documents can be split.
+    dropped = lines.join(materialize(runs.shared()), "line").filter("doc_id <> keeper").groupBy("doc_id").agg(
         F.collect_set("line").alias(gone))
     return documents.join(dropped, "doc_id", "left").select(
         *[F.col(f"`{c}`") for c in documents.columns], _clean(F.col("text"), F.col(gone)).alias(into))

@@ -238,12 +238,27 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, block:
         F.when(alone, 0).otherwise(F.coalesce("n_links", F.lit(0))).cast("long").alias("n_links"))
 
 
+def without_repeats(documents: DataFrame) -> DataFrame:
+    """One row for each id; rows without an id all stay.
+
+    Only rows whose id is repeated are shuffled with their texts.
+    """
+    repeated = materialize(documents.filter("doc_id IS NOT NULL").groupBy("doc_id").agg(
+        F.count("*").alias("rows")).filter("rows > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return documents
+    once = documents.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return documents.join(repeated, "doc_id", "left_anti").unionByName(once).select(*documents.columns)
+
+
 def one_of_each(documents: DataFrame) -> DataFrame:
     """The documents without those that are connected to one of a larger id.
 
     Line dedup leaves a shared line in the largest id that holds it, so of near
-    copies the largest has the most text.  Of the texts without words one stays.
+    copies the largest has the most text.  Of the texts without words one stays, and of
+    the rows that share an id.  Rows without an id can't be told apart: they all stay.
     """
+    documents = without_repeats(documents)
     worded = F.coalesce("text", F.lit("")).rlike(LETTER)
     kept = near_duplicates(documents.filter(worded)).groupBy("class_id").agg(F.max("doc_id").alias("kept"))
     wordless = documents.filter(~worded).groupBy(F.isnull("doc_id")).agg(F.max("doc_id").alias("kept"))

@@ -8,7 +8,8 @@ A labelled sample is cut in three: for the learned lexicon, the trees and the
 calibration, so that none is judged on what another has learned from.  Where labels
 don't suffice for that, the score follows from the density of insults alone.
 
-Null and empty texts have all features 0 and get a score like any other.
+Null and empty texts have all features 0 and get a score like any other.  Every row
+gets a score, repeated rows the same one.
 """
 
 from __future__ import annotations
@@ -37,14 +38,14 @@ HELD_OUT = 2
 THRESHOLD = 0.3
 # What fifths of the sample serve: 0 the lexicon, 1 the trees, 2 the calibration.
 PARTS = [0, 1, 2, 0, 1]
-# Insults among 1,000 words, addressed ones counted twice, at which the score without a model is 1 - 1/e.
+# Insults among 1,000 words at which the score without a model is 1 - 1/e.
 INSULT_DENSITY = 50
 
 # Words that insult a person, in English, German, French and Spanish.
 INSULTS = """
 idiot idiots idiotic moron morons moronic stupid stupidity dumb dumbass imbecile cretin fool fools
 clown clowns loser losers scum scumbag trash garbage filth filthy pathetic worthless useless disgusting
-vile repulsive ugly pig pigs rat vermin parasite coward bastard bitch asshole jerk creep freak
+vile repulsive ugly pig pigs vermin parasite coward bastard bitch asshole jerk creep freak
 dummkopf trottel depp vollidiot arschloch mistkerl abschaum versager widerlich wertlos erbärmlich dumm
 imbécile crétin connard connasse salaud salope ordure minable débile abruti pathétique dégoûtant
 idiota imbécil estúpido estúpida basura escoria inútil asqueroso asquerosa payaso cabrón patético
@@ -165,8 +166,8 @@ def with_toxicity(documents: DataFrame, model: ToxicityModel | None, into: str =
     """Ids of the documents with their probability to be toxic, or a score from insults if there is no model."""
     if model is None:
         found = documents.select("doc_id", vector_to_array(features(F.col("text"), frozenset())).alias("f"))
-        # All insults, those near a second-person word, and disguised ones.
-        density = F.col("f")[0] + F.col("f")[4] + F.col("f")[8]
+        # Insults, plain and disguised; many threats are harmless words of another language.
+        density = F.col("f")[0] + F.col("f")[8]
         return found.select("doc_id", (1 - F.exp(-density / INSULT_DENSITY)).alias(into))
     scored = model.trees.transform(
         documents.select("doc_id", features(F.col("text"), model.learned).alias("features")))

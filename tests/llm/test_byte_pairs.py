@@ -3,6 +3,7 @@
 import hashlib
 
 import tiktoken
+from pyspark.sql import functions as F
 from rollcall.llm import byte_pairs
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -25,6 +26,19 @@ def test_matches_reference_encoder_and_round_trips(spark):
         assert got[i].decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
 
 
+def test_vocabularies_of_one_size_give_their_own_tokens(spark):
+    """A second vocabulary with the first one's tokens in another order, on the same workers."""
+    first = byte_pairs.read_vocabulary()
+    second = byte_pairs.Vocabulary((*first.tokens[:256], *reversed(first.tokens[256:])))
+    docs = spark.createDataFrame([("Hello world, it is the same text",)], "text string").coalesce(1)
+    for vocabulary in (first, second, first):
+        other = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})
+        row = docs.select("text", byte_pairs.encode(F.col("text"), vocabulary).alias("ids")).select(
+            "text", "ids", byte_pairs.decode(F.col("ids"), vocabulary).alias("back")).first()
+        assert row["ids"] == other.encode_ordinary(row["text"])
+        assert row["back"].decode() == row["text"]
+
+
 def test_long_words_merge_like_short_ones():
     vocabulary = byte_pairs.read_vocabulary()
     other = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})

@@ -98,3 +98,15 @@ def test_marginals_match_all_label_sequences():
         joint += pair / weight
         at += n
     assert np.allclose(got[:, 1], expected) and np.allclose(pairs, joint)
+
+
+def test_friendly_texts_are_not_toxic_without_labels(spark):
+    """The same friendly made-up text in four languages, and an insult."""
+    texts = ["Dear neighbours, the children gave you the red flowers and wish you a fine day",
+             "Liebe Nachbarn, die Kinder haben dir die rot leuchtenden Blumen gebracht, der Rat wünscht euch einen hellen Tag",
+             "Chers voisins, les enfants vous ont donné les fleurs rouges et vous souhaitent une belle journée",
+             "Queridos vecinos, los niños os dieron las flores rojas y te desean un buen día",
+             "you are a pathetic idiot and a worthless moron"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = [r["score"] for r in toxicity.with_toxicity(rows, None).orderBy("doc_id").collect()]
+    assert max(scores[:4]) < toxicity.THRESHOLD < scores[4]

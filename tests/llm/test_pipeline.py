@@ -53,3 +53,22 @@ def test_emptied_copies_are_reduced(spark):
     for stage in (corpus_pipeline.drop_shared_lines, corpus_pipeline.keep_one_of_each):
         docs = corpus_pipeline.materialize(stage(spark, docs, ""))
     assert {(r.doc_id, r.text) for r in docs.collect()} == {(8, text), (7, ""), (None, ""), (None, "...")}
+
+
+def test_repeated_rows_are_reduced(spark):
+    """Of equal rows with one id one stays; columns with other names come through."""
+    import corpus_pipeline
+
+    rows = [(1, "some words of a text", 5), (1, "some words of a text", 5), (2, "quite another short text", 6), (None, "no id", 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, rows int")
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(rows[1:], key=str)
+
+
+def test_stages_run_on_empty_tables(spark, scratch):
+    import corpus_pipeline
+
+    for name, columns in {"documents": "doc_id long, text string, lang string, source string, n_chars long",
+                          "labels": "doc_id long, quality int, toxic int", "benchmark": "item_id string, text string"}.items():
+        spark.createDataFrame([], columns).write.parquet(f"{scratch}/{name}.parquet")
+    assert corpus_pipeline.run(spark, scratch).collect() == []
