@@ -19,6 +19,7 @@ from rollcall.operators import schools as sch
 from rollcall.plans import analysis as ana
 from rollcall.plans import dashboard as dash
 from rollcall.plans import hierarchy as hier
+from rollcall.plans import history, outcomes, publication, registry_review, standing
 from rollcall.plans import regional as regi
 from rollcall.plans import reports as rep
 from rollcall.plans.edition import Edition
@@ -472,3 +473,59 @@ def subject_gap(spark: SparkSession, root: str) -> DataFrame:
     """Urban minus rural mean mark per subject for every county and the country."""
     d = _data(spark, root).with_stored_clean()
     return ana.subject_gap(ana.subject_means(d.clean, d.schools, d.expanded))
+
+
+def appeal_outcomes_by_school(spark: SparkSession, root: str) -> DataFrame:
+    """Appeals filed and marks changed per school and subject, against the pooled rate."""
+    d = _data(spark, root).with_stored_state()
+    return outcomes.appeal_outcomes_by_school(d.candidate_state, d.schools)
+
+
+def locality_league_table(spark: SparkSession, root: str) -> DataFrame:
+    """Localities ranked within their county by mean score."""
+    return outcomes.locality_league_table(_report(_data(spark, root)))
+
+
+def check_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Candidates whose score isn't the mean of their marks."""
+    return outcomes.check_scores(_data(spark, root).clean)
+
+
+def candidate_standing(spark: SparkSession, root: str) -> DataFrame:
+    """Every present candidate's place in the country, county, locality and school."""
+    d = _data(spark, root).with_stored_clean()
+    return standing.candidate_standing(d.clean, d.counts, d.schools)
+
+
+def publication_history(spark: SparkSession, root: str) -> DataFrame:
+    """Country and county figures at the end of every day with published records."""
+    return history.publication_history(_data(spark, root).raw_candidates)
+
+
+def publish_edition(spark: SparkSession, root: str) -> DataFrame:
+    """Write every table of all years, and publish the years whose report passes its checks."""
+    edition = _edition(spark, root)
+    return publication.publish_edition(edition, publication.Publications(spark, edition.path("published")))
+
+
+# Registry upkeep ------------------------------------------------------------
+
+def suggest_code_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Stale registry codes beside the codes that candidates use instead."""
+    d = _data(spark, root)
+    return registry_review.suggest_code_corrections(
+        d.registry_schools, registry_review.named_codes(d.counts), d.code_mapping, d.additions)
+
+
+def suggest_additions(spark: SparkSession, root: str) -> DataFrame:
+    """Schools that candidates name and the registry lacks, as another year has them."""
+    d = _data(spark, root)
+    return registry_review.suggest_additions(
+        sch.remap_school_codes(d.registry_schools, d.code_mapping), d.corrected_schools,
+        registry_review.named_codes(d.counts), d.additions)
+
+
+def registry_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Schools opened, closed, recoded, renamed, moved or reclassified since the edition before."""
+    d = _data(spark, root)
+    return registry_review.registry_changes(d.corrected_schools, d.code_mapping)

@@ -45,24 +45,29 @@ class Edition:
 
     @cached_property
     def years(self) -> list[int]:
-        """The years of this run, one small row each."""
-        return [row["year"] for row in self.data.years.collect()]
+        """The years with candidates, one small row each."""
+        return self._years_of(self.data.years)
+
+    @staticmethod
+    def _years_of(table: DataFrame) -> list[int]:
+        return [row["year"] for row in table.select("year").distinct().collect()]
 
     def path(self, name: str) -> str:
         return os.path.join(self.out, name)
 
-    def _write(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace the years of ``df`` in table ``name``; read the table back
+    def _write(self, name: str, df: DataFrame, years: list[int] | None = None) -> DataFrame:
+        """Replace the years of ``df``, and ``years``, in table ``name``; read the table back
         (with the frame's schema, so an empty side output reads as empty)."""
-        replace_years(df, self.path(name), years=self.years)
+        replace_years(df, self.path(name), years=self.years if years is None else years)
         return self.spark.read.schema(df.schema).parquet(self.path(name)).select(*df.columns)
 
     def load_registry(self) -> DataFrame:
         """Schools, with the rejected lines and repeated codes beside them."""
         d = self.data
-        self._write("registry_quarantine", reg.quarantine_registry(d.registry))
-        self._write("school_key_check", reg.check_school_keys(d.registry))
-        return self._write("registry_schools", d.registry_schools)
+        years = self._years_of(d.registry)
+        self._write("registry_quarantine", reg.quarantine_registry(d.registry), years)
+        self._write("school_key_check", reg.check_school_keys(d.registry), years)
+        return self._write("registry_schools", d.registry_schools, years)
 
     def load_candidates(self) -> DataFrame:
         """Clean candidates, with the quarantine and the appeal audit beside them.
@@ -71,13 +76,12 @@ class Edition:
         the quarantine and every later report, instead of aggregating the
         records once for each of them.
         """
-        d = self.data
-        if "clean" not in d.__dict__ and "counts" not in d.__dict__:
-            d.__dict__["candidate_state"] = materialize(d.candidate_state)
+        d = self.data.with_stored_state()
+        years = self._years_of(d.candidate_state)
         self._write("candidate_quarantine",
-                    cand.quarantine_candidates(d.raw_candidates, d.candidate_state))
-        self._write("appeal_audit", cand.audit_appeals(d.raw_candidates))
-        return self._write("candidates", d.clean)
+                    cand.quarantine_candidates(d.raw_candidates, d.candidate_state), years)
+        self._write("appeal_audit", cand.audit_appeals(d.raw_candidates), years)
+        return self._write("candidates", d.clean, years)
 
     def ingest_year(self) -> DataFrame:
         """Schools and candidates of the edition, with the checks made before pruning."""

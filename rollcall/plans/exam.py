@@ -38,6 +38,7 @@ class ExamData:
         self.root = root
         self.tables = Tables(spark, root)
         self._raw_candidates = raw_candidates
+        self._state_is_stored = False
         self.capital_prefix = capital_prefix
         self.capital_county = capital_county
 
@@ -59,6 +60,18 @@ class ExamData:
         self.__dict__["clean"] = materialize(self.clean)
         return self
 
+    def with_stored_state(self) -> "ExamData":
+        """Write the candidate state first, for jobs that need more of it than the clean candidates.
+
+        Whatever is derived from now on reads the stored state.
+        """
+        if not self._state_is_stored:
+            for derived in ("clean", "counts"):
+                self.__dict__.pop(derived, None)
+            self.__dict__["candidate_state"] = materialize(self.candidate_state)
+            self._state_is_stored = True
+        return self
+
     # inputs
     @cached_property
     def raw_candidates(self) -> DataFrame:

@@ -4,18 +4,18 @@ The exports are UTF-8 CSV saved from a spreadsheet: a byte-order mark, CRLF
 line ends, a preamble, quoted fields holding commas, doubled quotes and line
 breaks.  The school load keeps the first line of a repeated code, so each
 record needs its *physical* line number; Spark's CSV reader gives none (and
-drops blank lines).  Here each file is read whole, split into physical lines
-that become rows, and lines are glued into records where a quoted field is
-still open (an odd number of quotes so far).  Each record is then parsed with
-``from_csv``.
+drops blank lines).  Here files are read as physical lines, a large file in several
+splits, and lines are glued into records where a quoted field is still open (an odd
+number of quotes so far).  Each record is then parsed with ``from_csv``.
 
-A multi-line CSV file cannot be split safely, so each file is read by one task;
-after the split, records are ordinary rows.
+Lines and quotes are numbered within each split.  Only their totals, one row for each
+split, are added up over a file; they tell every split where it starts and whether it
+starts inside a quoted field.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # 0-based positions of the registry fields in the export.  County, locality,
@@ -30,18 +30,23 @@ REGISTRY_POSITIONS = {
 _CSV_OPTIONS = {"escape": '"', "quote": '"', "nullValue": "\u0001"}
 
 
-def physical_lines(files: DataFrame) -> DataFrame:
-    """(file, pos, line) for every physical line of every (file, value) row.
+def physical_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """(file, split, at, line) for every physical line; ``at`` grows within a split.
 
-    A byte-order mark is dropped, CRLF and LF both end a line, and the empty
-    piece after a final line end is not a line.
+    CRLF and LF both end a line; a byte-order mark is dropped.
     """
-    text = F.regexp_replace("value", "^\ufeff", "")
-    exploded = files.select("file", F.posexplode(F.split(text, "\r\n|\n")).alias("pos", "line"))
-    last = F.max("pos").over(Window.partitionBy("file"))
-    return (exploded.withColumn("_last", last)
-            .where(~((F.col("pos") == F.col("_last")) & (F.col("line") == "")))
-            .drop("_last"))
+    line = F.regexp_replace("value", "\r$", "")
+    first = F.col("_metadata.file_block_start") == 0
+    return (spark.read.option("lineSep", "\n").text(paths)
+            .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
+                    F.monotonically_increasing_id().alias("at"),
+                    F.when(first, F.regexp_replace(line, "^\ufeff", "")).otherwise(line).alias("line")))
+
+
+def _before(totals: DataFrame, **sums: Column) -> DataFrame:
+    """Aggregates over the earlier splits of a file, from one row for each split."""
+    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    return totals.select("file", "split", *[c.over(earlier).alias(name) for name, c in sums.items()])
 
 
 def records(lines: DataFrame) -> DataFrame:
@@ -50,18 +55,23 @@ def records(lines: DataFrame) -> DataFrame:
     A line continues the previous record while the quotes seen so far in the
     file are odd.  ``line_no`` is the 1-based physical line the record starts on.
     """
-    by_file = Window.partitionBy("file").orderBy("pos")
+    split = ["file", "split"]
     quotes = F.size(F.split(F.col("line"), '"')) - 1
-    before = F.coalesce(F.sum(quotes).over(by_file.rowsBetween(Window.unboundedPreceding, -1)),
-                        F.lit(0))
-    starts = lines.withColumn("_start", (before % 2 == 0).cast("int"))
-    numbered = starts.withColumn("_rec", F.sum("_start").over(
-        by_file.rowsBetween(Window.unboundedPreceding, 0)))
+    in_split = Window.partitionBy(*split).orderBy("at")
+    numbered = lines.select(*split, "at", "line", F.row_number().over(in_split).alias("n"),
+                            (F.sum(quotes).over(in_split) - quotes).alias("quotes"))
+    totals = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.sum(quotes).alias("quotes"))
+    before = _before(totals, lines_before=F.sum("lines"), quotes_before=F.sum("quotes"))
+    placed = numbered.join(before, split).withColumn("pos", F.col("n") + F.coalesce("lines_before", F.lit(0)))
+    whole = (F.col("quotes") + F.coalesce("quotes_before", F.lit(0))) % 2 == 0
+    placed = placed.withColumn("start", F.when(whole, F.col("pos")))
+
+    open_record = _before(placed.groupBy(*split).agg(F.max("start").alias("start")), open_record=F.max("start"))
+    own = F.last("start", ignorenulls=True).over(in_split)
     parts = F.array_sort(F.collect_list(F.struct("pos", "line")))
-    return (numbered.groupBy("file", "_rec")
-            .agg((F.min("pos") + 1).alias("line_no"), parts.alias("_parts"))
-            .select("file", F.col("line_no").cast("long"),
-                    F.array_join(F.transform("_parts", lambda p: p["line"]), "\n").alias("text")))
+    return (placed.withColumn("own", own).join(open_record, split)
+            .groupBy("file", F.coalesce("own", "open_record").cast("long").alias("line_no")).agg(parts.alias("parts"))
+            .select("file", "line_no", F.array_join(F.transform("parts", lambda p: p["line"]), "\n").alias("text")))
 
 
 def parse_registry_files(spark: SparkSession, paths: str | list[str],
@@ -75,9 +85,7 @@ def parse_registry_files(spark: SparkSession, paths: str | list[str],
     positions = positions or REGISTRY_POSITIONS
     width = max(positions.values()) + 1
     schema = ", ".join(f"f{i} string" for i in range(width))
-    files = (spark.read.text(paths, wholetext=True)
-             .select(F.col("_metadata.file_path").alias("file"), "value"))
-    recs = records(physical_lines(files))
+    recs = records(physical_lines(spark, paths))
     fields = F.from_csv("text", schema, _CSV_OPTIONS)
     return recs.select(
         F.regexp_extract("file", year_pattern, 1).cast("int").alias("year"),

@@ -50,4 +50,7 @@ def export_selection(selection_json: DataFrame, path: str) -> None:
 
 
 def read_selection(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path).select(F.col("year").cast("int"), F.col("value").alias("json"))
+    """The exported selections, one JSON text per year; no rows if no year was written."""
+    texts = spark.read.text(path)
+    year = F.col("year") if "year" in texts.columns else F.lit(None)
+    return texts.select(year.cast("int").alias("year"), F.col("value").alias("json"))

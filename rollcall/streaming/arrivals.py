@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions import exact_div
-from rollcall.streaming.source import batch_folder, candidate_stream, run_available
+from rollcall.streaming.runs import BatchRuns
+from rollcall.streaming.source import CANDIDATE_SCHEMA, candidate_stream, run_available
 
 KEY = ["year", "source_file", "day"]
 
@@ -31,6 +32,12 @@ def arrival_partials(records: DataFrame) -> DataFrame:
                  F.max("published_at").alias("last_at")))
 
 
+def merge_partials(partials: DataFrame) -> DataFrame:
+    """The partials of several batches as those of one."""
+    return partials.groupBy(*KEY, "name").agg(
+        F.sum("records").alias("records"), F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
+
+
 def fold_arrivals(partials: DataFrame) -> DataFrame:
     """The arrival table from any set of partials (batches may overlap in keys)."""
     return (partials.groupBy(*KEY)
@@ -47,21 +54,21 @@ class FileArrivals:
                  max_files_per_trigger: int | None = None, file_glob: str = "*.parquet"):
         self.spark = spark
         self.source = source
-        self.partials = os.path.join(work_dir, "partials")
+        partial = arrival_partials(spark.createDataFrame([], CANDIDATE_SCHEMA))
+        self.partials = BatchRuns(spark, os.path.join(work_dir, "partials"), partial.schema, merge_partials)
         self.checkpoint = os.path.join(work_dir, "checkpoint")
         self.max_files = max_files_per_trigger
         self.file_glob = file_glob
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        arrival_partials(batch).write.mode("overwrite").parquet(
-            batch_folder(self.partials, batch_id))
+        self.partials.write(batch_id, arrival_partials(batch))
 
     def run(self) -> None:
         stream = candidate_stream(self.spark, self.source, self.file_glob, self.max_files)
         run_available(stream.writeStream.foreachBatch(self._write_batch), self.checkpoint)
 
     def result(self) -> DataFrame:
-        return fold_arrivals(self.spark.read.parquet(self.partials).drop("batch_id"))
+        return fold_arrivals(self.partials.all())
 
 
 # Reference SQL (DuckDB) of the arrival table over the whole candidates table.

@@ -20,18 +20,14 @@ DELTA_SCHEMA = "year int, county string, school_id long, cents long, cnt long"
 KEY = ["year", "name"]
 
 
-def score_count_deltas(states: DataFrame, batch_id: int) -> DataFrame:
-    """Changes of the score counts by one batch, from the states stored with their ``batch_id``.
-
-    Later batches are ignored, so a batch that is replayed gives the same changes.
-    """
-    arrived = states.where(F.col("batch_id") == batch_id)
-    earlier = states.where(F.col("batch_id") < batch_id).join(arrived.select(*KEY), KEY, "left_semi")
-    old = F.col("batch_id") < batch_id
-    merged = earlier.unionByName(arrived).groupBy(*KEY).agg(
+def score_count_deltas(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Changes of the score counts by a batch, from the states of earlier batches and its own."""
+    states = (earlier.join(arrived.select(*KEY), KEY, "left_semi").withColumn("old", F.lit(True))
+              .unionByName(arrived.withColumn("old", F.lit(False))))
+    merged = states.groupBy(*KEY).agg(
         F.struct(F.lit(1).alias("sign"), F.max("hi").alias("hi"), F.min("lo").alias("lo")).alias("now"),
-        F.struct(F.lit(-1).alias("sign"), F.max(F.when(old, F.col("hi"))).alias("hi"),
-                 F.min(F.when(old, F.col("lo"))).alias("lo")).alias("before"))
+        F.struct(F.lit(-1).alias("sign"), F.max(F.when(F.col("old"), F.col("hi"))).alias("hi"),
+                 F.min(F.when(F.col("old"), F.col("lo"))).alias("lo")).alias("before"))
     sides = merged.select(*KEY, F.inline(F.array("now", "before"))).where(F.col("hi").isNotNull())
     return (score_cents(clean_from_state(sides, "sign"), "sign")
             .groupBy(*COUNT_KEY).agg(F.sum("sign").alias("cnt")).where(F.col("cnt") != 0))

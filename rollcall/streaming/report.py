@@ -5,8 +5,8 @@ Every micro-batch is merged with what earlier ones stored for its candidates (se
 one and its old score leaves every entity, exact repeats count once, records
 equal in time but different drop the candidate, and a file published days
 late is applied like any other (nothing is dropped for lateness).  A batch
-writes its candidates and its changes of the score counts under its batch id
-(overwritten if the batch is replayed), and the report is rebuilt from the folded
+writes its candidates and its changes of the score counts (see
+:mod:`rollcall.streaming.runs`), and the report is rebuilt from the folded
 counts, a table the size of schools times score values, with the static registry
 tables; its years are replaced after every batch.
 """
@@ -16,15 +16,15 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StructField, StructType
 
-from rollcall.operators.candidates import candidate_state
+from rollcall.operators.candidates import candidate_state, merge_states
 from rollcall.plans import hierarchy as hier
 from rollcall.plans.exam import ExamData
 from rollcall.session import materialize
 from rollcall.sources.store import replace_years
 from rollcall.streaming.candidate_state import DELTA_SCHEMA, fold_deltas, score_count_deltas
-from rollcall.streaming.source import batch_folder, candidate_stream, run_available
+from rollcall.streaming.runs import BatchRuns
+from rollcall.streaming.source import CANDIDATE_SCHEMA, candidate_stream, run_available
 
 
 class StreamingHierarchyReport:
@@ -36,8 +36,9 @@ class StreamingHierarchyReport:
         self.spark = spark
         self.source = source
         self.tables_dir = tables_dir
-        self.states = os.path.join(work_dir, "states")
-        self.deltas = os.path.join(work_dir, "deltas")
+        state = candidate_state(spark.createDataFrame([], CANDIDATE_SCHEMA))
+        self.states = BatchRuns(spark, os.path.join(work_dir, "states"), state.schema, merge_states)
+        self.deltas = BatchRuns(spark, os.path.join(work_dir, "deltas"), DELTA_SCHEMA, fold_deltas)
         self.report_path = os.path.join(work_dir, "report")
         self.checkpoint = os.path.join(work_dir, "checkpoint")
         self.max_files = max_files_per_trigger
@@ -46,8 +47,7 @@ class StreamingHierarchyReport:
 
     def counts(self) -> DataFrame:
         """Score counts of every record committed so far."""
-        deltas = self.spark.read.schema(DELTA_SCHEMA + ", batch_id long").parquet(self.deltas)
-        return fold_deltas(deltas.drop("batch_id"))
+        return fold_deltas(self.deltas.all())
 
     def report(self) -> DataFrame:
         """The report over every record committed so far."""
@@ -56,13 +56,9 @@ class StreamingHierarchyReport:
         return hier.hierarchy_report(d.expanded, d.years, d.labels)
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = candidate_state(batch)
-        (arrived.write.mode("overwrite").partitionBy("year")
-         .parquet(batch_folder(self.states, batch_id)))
-        schema = StructType([*arrived.schema, StructField("batch_id", LongType())])
-        states = self.spark.read.schema(schema).parquet(self.states)
-        (score_count_deltas(states, batch_id)
-         .write.mode("overwrite").parquet(batch_folder(self.deltas, batch_id)))
+        arrived = materialize(candidate_state(batch))
+        self.deltas.write(batch_id, score_count_deltas(self.states.before(batch_id), arrived))
+        self.states.write(batch_id, arrived)
         if self.refresh:
             replace_years(self.report(), self.report_path)
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     DoubleType,
@@ -44,10 +42,6 @@ def candidate_stream(spark: SparkSession, folder: str, file_glob: str = "*.parqu
     return reader.parquet(folder)
 
 
-def batch_folder(root: str, batch_id: int) -> str:
-    return os.path.join(root, f"batch_id={batch_id}")
-
-
 def run_available(query_builder, checkpoint: str):
     """Run a stream over everything available now, then stop (restartable)."""
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

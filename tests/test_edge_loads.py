@@ -2,7 +2,6 @@
 
 import datetime
 import os
-import shutil
 
 import pyarrow.parquet as pq
 from conftest import tables_dir
@@ -13,12 +12,12 @@ from rollcall.sources import store
 from rollcall.streaming.source import CANDIDATE_SCHEMA
 
 
-def records(spark, rows):
+def records(spark, rows, score=7.0, day=1):
     """Candidate records of (name, file), all made up."""
-    when = datetime.datetime(2024, 7, 1)
+    when = datetime.datetime(2024, 7, day)
     marks = [7.0, None, 7.0, 7.0, None, 7.0, None, None, None]
     return spark.createDataFrame(
-        [(2024, file, when, name, "AB", "0123456789", 7.0, *marks) for name, file in rows], CANDIDATE_SCHEMA)
+        [(2024, file, when, name, "AB", "0123456789", score, *marks) for name, file in rows], CANDIDATE_SCHEMA)
 
 
 def test_similar_and_late_files_are_all_loaded(spark, scratch):
@@ -32,6 +31,14 @@ def test_similar_and_late_files_are_all_loaded(spark, scratch):
     assert later.run() == 0
 
 
+def test_republished_file_brings_its_corrections(spark, scratch):
+    rows = [("C1", "ab.json"), ("C2", "ab.json")]
+    assert merge.FileByFileLoad(spark, records(spark, rows), scratch).run() == 1
+    later = merge.FileByFileLoad(spark, records(spark, rows[:1], score=9.0, day=5), scratch)
+    assert later.run() == 1 and later.run() == 0
+    assert {r.candidate_id: float(r.score) for r in later.clean().collect()} == {"C1": 9.0, "C2": 7.0}
+
+
 def test_rerun_without_rows_clears_its_year_only(spark, scratch):
     path = os.path.join(scratch, "table")
     rows = spark.createDataFrame([(2023, "a"), (2024, "b")], "year int, name string")
@@ -61,7 +68,6 @@ def test_null_and_empty_environments_share_an_entity(spark):
 
 def test_streams_read_tables_of_several_files(spark, scratch):
     root = os.path.join(scratch, "tables")
-    shutil.copytree(tables_dir("sf0.001"), root, ignore=shutil.ignore_patterns("candidates.parquet"))
     whole = pq.read_table(os.path.join(tables_dir("sf0.001"), "candidates.parquet"))
     os.makedirs(os.path.join(root, "candidates.parquet"))
     for i in range(3):

@@ -49,6 +49,28 @@ def test_registry_csv_quirks(spark, scratch):
     assert first.where("line_no = 1").first()["title"] == "EXPORT"  # byte-order mark dropped
 
 
+def test_registry_export_reads_alike_in_any_splits(spark, scratch):
+    folder = os.path.join(scratch, "2024")
+    os.makedirs(folder)
+    lines = []
+    for i in range(200):  # every third name spans lines, one of them many splits
+        name = f"School {i}" + "\nand, more" * (60 if i == 90 else i % 3)
+        lines.append(_line({1: "AB", 11: str(i), 13: f'"{name}"'}))
+    with open(os.path.join(folder, "scoli.csv"), "w", encoding="utf-8", newline="") as f:
+        f.write("\ufeff" + "\r\n".join(lines) + "\r\n")
+    read = lambda: sorted(map(str, parse_registry_files(spark, folder).collect()))
+    whole = read()
+    assert len(whole) == 200
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    try:
+        spark.conf.set(setting, "300")
+        assert spark.read.text(folder).rdd.getNumPartitions() > 3
+        assert read() == whole
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_candidate_json_rejects_malformed_files(spark, scratch):
     folder = os.path.join(scratch, "2023")
     os.makedirs(folder)

@@ -11,6 +11,7 @@ from rollcall.plans import dashboard as dash
 from rollcall.plans import hierarchy as hier
 from rollcall.plans import regional as regi
 from rollcall.plans import reports as rep
+from rollcall.plans.edition import Edition
 from rollcall.plans.exam import ExamData
 from rollcall.sources.tables import read_table
 from rollcall.streaming.candidate_state import score_count_deltas
@@ -50,8 +51,8 @@ def test_no_python_and_no_single_partition(data):
 
 def test_stream_and_key_check_keep_to_spark_operators(spark):
     raw = read_table(spark, tables_dir("sf0.001"), "candidates")
-    states = cand.candidate_state(raw).withColumn("batch_id", F.lit(1).cast("long"))
-    text = plan_text(score_count_deltas(states, 1))
+    states = cand.candidate_state(raw)
+    text = plan_text(score_count_deltas(states, states.where(F.col("year") == 2024)))
     assert not any(node in text for node in PYTHON_NODES) and "Pandas" not in text
     assert "Expand" not in plan_text(cand.check_candidate_keys(raw))  # no copies of each record
 
@@ -74,3 +75,12 @@ def test_scans_read_only_needed_columns_and_push_filters(spark):
     scan = [x for x in plan.splitlines() if "FileScan parquet" in x][0]
     assert "address" not in scan.split("ReadSchema")[1]
     assert "line_no" in scan.split("PushedFilters")[1].split("]")[0]
+
+
+def test_registry_load_reads_no_candidates_and_an_edition_stores_their_state(spark, scratch):
+    data = ExamData(spark, tables_dir("sf0.001"))
+    edition = Edition(data, scratch)
+    edition.load_registry()
+    assert not {"candidate_state", "clean", "counts"} & set(data.__dict__)
+    edition.ingest_year()
+    assert "candidates.parquet" not in plan_text(data.candidate_state) + plan_text(data.clean)
