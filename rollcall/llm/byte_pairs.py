@@ -38,8 +38,8 @@ SPLIT_PATTERN = (
 
 # Words or token runs handled at once, and bytes of their results that a Python worker
 # remembers for each vocabulary, with what Python needs for each of them.
-SLICE_ITEMS = 100_000
-REMEMBERED_BYTES = 24 << 20
+SLICE_ITEMS = 200_000
+REMEMBERED_BYTES = 64 << 20
 ITEM_BYTES = 150
 # A recursive query keeps every state of its words, which grows with the square
 # of their length: longer words are merged by a heap, and a query's words have
