@@ -115,10 +115,13 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     records = pages.select("page_id", "url", payload.alias("payload")).withColumn("digest", F.sha1("payload"))
-    shared = records.filter(F.octet_length("payload") >= LEAST_SHARED_BYTES).groupBy("digest").agg(
-        F.max("page_id").alias("holder"), F.count("*").alias("pages")).filter("pages > 1").select("digest", "holder")
-    records = records.join(shared, "digest", "left").select(
-        "page_id", "url", "payload", "digest", F.when(F.col("page_id") != F.col("holder"), F.col("holder")).alias("refers_to"))
+    # Revisits are found from ids and digests alone, so a page of very many copies isn't gathered with its bytes.
+    digests = materialize(records.filter(F.octet_length("payload") >= LEAST_SHARED_BYTES).select("page_id", "digest"))
+    shared = materialize(digests.groupBy("digest").agg(
+        F.max("page_id").alias("refers_to"), F.count("*").alias("pages")).filter("pages > 1").drop("pages"))
+    revisits = digests.join(shared, "digest").filter("page_id <> refers_to").distinct()
+    records = records.join(revisits, ["page_id", "digest"], "left").select(
+        "page_id", "url", "payload", "digest", "refers_to")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path = out = None
