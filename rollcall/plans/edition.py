@@ -42,6 +42,7 @@ class Edition:
         self.data = data
         self.out = out
         self.spark: SparkSession = data.spark
+        self.written: dict[str, DataFrame] = {}  # the tables written by this run, read back
 
     @cached_property
     def years(self) -> list[int]:
@@ -59,7 +60,8 @@ class Edition:
         """Replace the years of ``df``, and ``years``, in table ``name``; read the table back
         (with the frame's schema, so an empty side output reads as empty)."""
         replace_years(df, self.path(name), years=self.years if years is None else years)
-        return self.spark.read.schema(df.schema).parquet(self.path(name)).select(*df.columns)
+        self.written[name] = self.spark.read.schema(df.schema).parquet(self.path(name)).select(*df.columns)
+        return self.written[name]
 
     def load_registry(self) -> DataFrame:
         """Schools, with the rejected lines and repeated codes beside them."""

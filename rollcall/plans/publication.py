@@ -58,15 +58,12 @@ def publish_edition(edition: Edition, publications: Publications, check=check_re
     data = edition.data
     schools = edition.ingest_year()
     report = edition.hierarchy_report()
-    spark = data.spark
     tables = {
-        "records": data.raw_candidates, "quarantined": spark.read.parquet(edition.path("candidate_quarantine")),
+        "records": data.raw_candidates, "quarantined": edition.written["candidate_quarantine"],
         "candidates": data.clean, "schools": schools, "entities": report, "violations": check(report),
     }
     summary = None
     for name, table in tables.items():
-        if name == "quarantined" and "year" not in table.columns:
-            table = table.withColumn("year", F.lit(None).cast("int"))
         counted = table.groupBy("year").agg(F.count("*").alias(name))
         summary = counted if summary is None else summary.join(counted, "year", "left")
     rows = summary.select("year", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in COUNTS]).withColumn(
@@ -75,7 +72,7 @@ def publish_edition(edition: Edition, publications: Publications, check=check_re
     for row in found:
         if row["published"]:
             publications.publish(report, row["year"])
-    return spark.createDataFrame(found, rows.schema)
+    return data.spark.createDataFrame(found, rows.schema)
 
 
 # Reference SQL (DuckDB): the counts of every year and the verdict on it.
