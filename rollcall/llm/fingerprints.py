@@ -16,7 +16,7 @@ import pyarrow as pa
 from rollcall.llm.common import pieces_of
 
 # Bytes of text handled at once; a longer text is a slice of its own.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 # A-Z in lower case, all other bytes as they are.
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
