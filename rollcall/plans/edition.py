@@ -30,7 +30,6 @@ from rollcall.operators import schools as sch
 from rollcall.plans import hierarchy as hier
 from rollcall.plans import regional as regi
 from rollcall.plans.exam import ExamData
-from rollcall.session import materialize
 from rollcall.sources import reports
 from rollcall.sources.store import replace_years
 
