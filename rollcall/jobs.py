@@ -19,7 +19,7 @@ from rollcall.operators import schools as sch
 from rollcall.plans import analysis as ana
 from rollcall.plans import dashboard as dash
 from rollcall.plans import hierarchy as hier
-from rollcall.plans import history, outcomes, publication, registry_review, standing
+from rollcall.plans import fairness, history, outcomes, pages, publication, registry_review, standing
 from rollcall.plans import regional as regi
 from rollcall.plans import reports as rep
 from rollcall.plans.edition import Edition
@@ -508,6 +508,36 @@ def publish_edition(spark: SparkSession, root: str) -> DataFrame:
     return publication.publish_edition(edition, publication.Publications(spark, edition.path("published")))
 
 
+def publish_safe_report(spark: SparkSession, root: str) -> DataFrame:
+    """Results from country to school, without figures that give away a pupil's score."""
+    return _edition(spark, root).safe_report()
+
+
+def export_place_pages(spark: SparkSession, root: str) -> DataFrame:
+    """One page of data for each place, as JSON by year; returns how the pages are linked."""
+    edition = _edition(spark, root)
+    return pages.read_links(spark, edition.place_pages())
+
+
+def equate_editions(spark: SparkSession, root: str) -> DataFrame:
+    """Mean of every entity, also on the scale of the latest edition."""
+    edition = _edition(spark, root)
+    return fairness.equated_means(edition.data.expanded, edition.score_conversion())
+
+
+def school_value_added(spark: SparkSession, root: str) -> DataFrame:
+    """Schools beside what is expected of schools in like circumstances."""
+    d = _data(spark, root)
+    return fairness.school_value_added(d.counts, d.schools)
+
+
+def school_rank_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """How far each school's rank in its county can be trusted."""
+    d = _data(spark, root)
+    league = ana.school_league_table(_report(d), d.schools)
+    return fairness.school_rank_ranges(league, d.counts, d.schools)
+
+
 # Registry upkeep ------------------------------------------------------------
 
 def suggest_code_corrections(spark: SparkSession, root: str) -> DataFrame:

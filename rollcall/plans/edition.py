@@ -15,6 +15,9 @@ tables and leaves other years alone.
     schools/                the edition's school table with attendance
     hierarchy_report/       the report (Parquet) and hierarchy_report_json/
     regional_report/        the regional report
+    safe_report/            results without figures that give away a pupil's score
+    place_pages/            one JSON object for each place, linked to parent and children
+    score_conversion/       scores of every edition on the scale of the latest
 """
 
 from __future__ import annotations
@@ -27,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rollcall.operators import candidates as cand
 from rollcall.operators import registry as reg
 from rollcall.operators import schools as sch
+from rollcall.plans import disclosure, fairness, pages
 from rollcall.plans import hierarchy as hier
 from rollcall.plans import regional as regi
 from rollcall.plans.exam import ExamData
@@ -107,3 +111,17 @@ class Edition:
         d = self.data
         return self._write("regional_report", regi.regional_report(
             d.counts, d.schools, d.years, d.counties, d.capital_county))
+
+    def safe_report(self) -> DataFrame:
+        """Hidden figures are null before anything is written."""
+        return self._write("safe_report", disclosure.safe_report(self.data.counts, self.data.schools))
+
+    def place_pages(self) -> str:
+        """Write the page of every place, and return their folder."""
+        d = self.data
+        pages.export_pages(pages.place_pages(self.hierarchy_report(), pages.school_localities(d.enriched_counts)),
+                           self.path("place_pages"))
+        return self.path("place_pages")
+
+    def score_conversion(self) -> DataFrame:
+        return self._write("score_conversion", fairness.score_conversion(self.data.counts))

@@ -9,6 +9,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -24,6 +25,8 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, tuple):
+        return tuple(map(_norm, v))
     if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
         return pd.Timestamp(v).isoformat()
     if isinstance(v, float):
@@ -43,6 +46,7 @@ def _norm(v):
 def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
     out = []
     for rec in pdf[columns].itertuples(index=False, name=None):
+        rec = tuple(tuple(x) if isinstance(x, (list, np.ndarray)) else x for x in rec)
         out.append(tuple(_norm(None if (x is pd.NaT or (not isinstance(x, str) and pd.isna(x) if not isinstance(x, (list, dict, tuple)) else False)) else x) for x in rec))
     return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
 
