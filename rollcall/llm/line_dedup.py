@@ -1,10 +1,11 @@
 """Lines that many documents share, removed from all but one of them.
 
-Line hashes live in sorted runs: a batch of documents adds one run with, for
-every line, how many documents hold it and the largest id among them.  When a
-level has enough runs, they are merged into one run of the next level, so that a
-growing corpus keeps few runs and rewrites each hash seldom.  A batch is then
-cleaned by joining its lines to the runs: what the join doesn't find stays.
+Line hashes live in sorted runs.  A batch of documents is joined to the runs and adds
+one of its own with, for every line, how many documents hold it and the largest id
+among them.  What the join doesn't find is new; only lines that it finds, or that
+several documents of one batch hold, can be shared.  When a level has enough runs,
+their new lines are merged into one run of the next level, so that a growing corpus
+keeps few runs and rewrites each hash seldom.
 
 A line's key is the line without white space at its ends, in lower case for A-Z.
 Null and empty texts are one empty line.  Keys shorter than ``LEAST_CHARACTERS``
@@ -56,38 +57,57 @@ def line_keys(documents: DataFrame) -> DataFrame:
 
 
 class LineRuns:
-    """Sorted runs of line hashes by level, in a folder that all executors share."""
+    """Sorted runs of line hashes by level, in a folder that all executors share.
+
+    A line is new in one batch alone, the first that holds it, so merging runs adds
+    nothing up.  The run of a later batch shows it with its figures of the ``first``.
+    """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, fanout: int = FANOUT):
         self.spark, self.fanout = spark, fanout
         self.folder = folder or new_work_dir(spark, "line-runs")
         self.levels: dict[int, list[str]] = defaultdict(list)
+        self.batches: list[str] = []
         self._written = 0
 
     def add(self, lines: DataFrame) -> None:
         """Add the lines of a batch as one run, and merge the levels that are full."""
-        self._write(0, lines.groupBy("line").agg(F.count("*").alias("documents"), F.max("doc_id").alias("keeper")))
+        batch = lines.groupBy("line").agg(F.count("*").alias("documents"), F.max("doc_id").alias("keeper"))
+        known = [path for level in self.levels.values() for path in level]
+        if known:
+            known = self._new_lines(known).select("line", F.struct("documents", "keeper").alias("first"))
+            batch = batch.join(known, "line", "left")
+        else:
+            batch = batch.withColumn("first", F.when(F.lit(False), F.struct("documents", "keeper")))
+        self.batches.append(self._write(0, batch))
         level = 0
         while len(self.levels[level]) >= self.fanout:
-            merged = self._merged(self.levels[level])
+            merged = self._new_lines(self.levels[level]).repartition("line")
             self.levels[level] = []
             level += 1
             self._write(level, merged)
 
     def shared(self) -> DataFrame:
         """Lines in several documents: ``line`` and ``keeper``, the document that keeps it."""
-        runs = [path for level in self.levels.values() for path in level]
-        return self._merged(runs).filter(F.col("documents") >= LEAST_DOCUMENTS).select("line", "keeper")
-
-    def _merged(self, runs: list[str]) -> DataFrame:
-        return self.spark.read.parquet(*runs).groupBy("line").agg(
-            F.sum("documents").alias("documents"), F.max("keeper").alias("keeper"))
-
-    def _write(self, level: int, run: DataFrame) -> None:
+        lines = self.spark.read.parquet(*self.batches)
+        # Most lines are new and in few documents; only the others are shuffled.
+        found = lines.filter(F.col("first").isNotNull() | (F.col("documents") >= LEAST_DOCUMENTS))
+        later = F.when(F.col("first").isNotNull(), F.col("documents"))
+        first = F.coalesce("first.documents", "documents")
+        totals = found.groupBy("line").agg(
+            (F.coalesce(F.sum(later), F.lit(0)) + F.max(first)).alias("documents"),
+            F.max(F.greatest("keeper", "first.keeper")).alias("keeper"))
+        return totals.filter(F.col("documents") >= LEAST_DOCUMENTS).select("line", "keeper")
+
+    def _new_lines(self, runs: list[str]) -> DataFrame:
+        return self.spark.read.parquet(*runs).filter("first IS NULL")
+
+    def _write(self, level: int, run: DataFrame) -> str:
         path = f"{self.folder}/level-{level}-run-{self._written}"
         self._written += 1
         run.sortWithinPartitions("line").write.parquet(path)
         self.levels[level].append(path)
+        return path
 
 
 def _clean(text: Column, dropped: Column) -> Column:

@@ -38,6 +38,24 @@ def test_line_dedup_matches_plain_loop(spark):
     assert line_dedup.line_report(docs.limit(0)).collect() == []
 
 
+def test_line_runs_hold_every_line_once(spark):
+    """Batches that repeat lines of earlier ones, of themselves, or nothing at all."""
+    rng = random.Random(8)
+    runs = line_dedup.LineRuns(spark, fanout=2)
+    holders = {}
+    for batch in range(7):
+        rows = {(rng.randrange(40) * 7 + batch, b"%d" % rng.randrange(60)) for _ in range(0 if batch == 2 else 30)}
+        for doc, line in rows:
+            holders.setdefault(line, []).append(doc)
+        runs.add(spark.createDataFrame(list(rows), "doc_id long, line binary"))
+    left = [path for level in runs.levels.values() for path in level]
+    assert len(left) == 3
+    new = [bytes(r.line) for r in spark.read.parquet(*left).filter("first IS NULL").collect()]
+    assert sorted(new) == sorted(holders)
+    assert {bytes(r.line): r.keeper for r in runs.shared().collect()} == {
+        line: max(docs) for line, docs in holders.items() if len(docs) >= 3}
+
+
 def grams(text):
     w = WORD.findall(lower(text or ""))
     n = min(5, len(w))
