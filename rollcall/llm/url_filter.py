@@ -23,17 +23,28 @@ from pyspark.sql.types import ArrayType, StringType
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 # Terms that block alone: adult content, gambling, drug shops, spam farms.
+# English first, then German, French, Spanish, Italian and Portuguese.
 STRICT_TERMS = """
-porn porno pornography xxx xvideos hentai milf camgirls webcamsex escorts bdsm
-casino slots jackpot viagra cialis tramadol phentermine warez keygen spam linkfarm
+porn porno pornos pornography xxx xvideos hentai milf milfs camgirl camgirls webcamsex sexcam sexcams
+escorts bdsm blowjob creampie gangbang upskirt nsfw sexshop sextoys
+casino casinos jackpot jackpots sportsbook onlinecasino
+viagra cialis levitra kamagra tramadol phentermine warez keygen keygens spam linkfarm
+pornografie sexkontakte hobbyhuren nutten potenzmittel spielautomaten spielbank
+pornographie salope salopes plancul branlette
+pornografia putas follando tragamonedas tragaperras
+puttane putaria cassinos
 """.split()
-# Terms that are common on such pages and also on good ones.
+# Terms that are common on such pages and also on good ones, in the same languages.
 SOFT_TERMS = """
-adult sex sexy nude naked erotic fetish cams dating hookup escort lingerie
-bet bets betting poker roulette bingo lottery gamble gambling odds wager
-pills pharmacy rx meds diet weightloss steroids cheap discount coupon deals promo
-free win winner prize bonus crypto forex loan loans payday cash money earn rich
-torrent crack cracked nulled serial hack hacks cheats download farm click clicks ads
+adult adults sex sexy nude nudes naked erotic erotica fetish cams dating hookup hookups escort lingerie
+bet bets betting poker roulette blackjack slots bingo lottery gamble gambling odds wager bookmaker
+pills pharmacy rx meds diet weightloss steroids cheap discount coupon coupons deals promo
+free win winner winners prize prizes bonus crypto forex loan loans payday cash money earn rich
+torrent torrents crack cracked nulled serial serials hack hacks cheats download farm click clicks ads
+erotik nackt wetten sportwetten lotto gewinnspiel kredit rezeptfrei gratis kostenlos billig
+sexe nue nues rencontres paris-sportifs loterie gratuit gratuits argent
+sexo desnuda desnudas apuestas ruleta loteria dinero barato farmacia
+sesso nuda scommesse lotteria soldi gratuito apostas dinheiro emprestimo
 """.split()
 STRICT_WEIGHT, SOFT_WEIGHT, BLOCK_WEIGHT = 3, 1, 3
 VOCABULARY = {t: SOFT_WEIGHT for t in SOFT_TERMS} | {t: STRICT_WEIGHT for t in STRICT_TERMS}
