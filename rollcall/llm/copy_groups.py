@@ -45,6 +45,9 @@ VALUES, BITS = 128, 2
 DEVIATIONS = 5
 BLOCK_SETS = 500
 
+# Bits of a filter of ids (16 MB), and of one of its rows.
+FILTER_BITS, ROW_BITS = 1 << 27, 1 << 15
+
 SIGNATURE = "struct<n_shingles:bigint,same:binary,bands:array<bigint>,bits:array<bigint>>"
 SIGNATURE_TYPE = pa.struct([("n_shingles", pa.int64()), ("same", pa.binary()),
                             ("bands", pa.list_(pa.int64())), ("bits", pa.list_(pa.int64()))])
@@ -187,9 +190,22 @@ def _similar_to_centre(members: DataFrame, classes: DataFrame, documents: DataFr
         F.col("node").alias("a"), F.col("centre").alias("b"))
 
 
+def possibly_among(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The texts without most of those whose ``node`` isn't in ``nodes``.
+
+    A filter of fixed size goes to all tasks, so that texts nobody needs aren't shuffled.
+    """
+    bit = F.pmod(F.xxhash64("node"), F.lit(FILTER_BITS))
+    rows = nodes.groupBy(F.floor(bit / ROW_BITS).alias("row")).agg(
+        F.bitmap_construct_agg(F.pmod(bit, F.lit(ROW_BITS))).alias("bits"))
+    byte = F.substring("bits", (F.pmod(bit, F.lit(ROW_BITS)) / 8).cast("int") + 1, F.lit(1))
+    is_set = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), F.pmod(bit, F.lit(8)).cast("int")) == 1
+    return texts.join(F.broadcast(rows), (F.floor(bit / ROW_BITS) == F.col("row")) & is_set, "left_semi")
+
+
 def full_sets(documents: DataFrame, nodes: DataFrame) -> DataFrame:
     """The whole set of each document whose id is a ``node``."""
-    texts = documents.select(F.col("doc_id").alias("node"), "text").join(nodes, "node", "left_semi")
+    texts = possibly_among(documents.select(F.col("doc_id").alias("node"), "text"), nodes).join(nodes, "node", "left_semi")
     return texts.dropDuplicates(["node"]).select("node", shingles(F.col("text")).alias("shingles"))
 
 

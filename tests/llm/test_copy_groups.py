@@ -77,3 +77,12 @@ def test_bits_estimate_the_similarity(spark):
 
 def test_empty_table(spark):
     assert copy_groups.near_copies(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_filter_of_ids_misses_none(spark):
+    texts = spark.range(-20000, 20000).selectExpr("id AS node", "'x' AS text")
+    nodes = texts.filter("node % 7 = 0").select("node")
+    got = {r.node for r in copy_groups.possibly_among(texts, nodes).collect()}
+    wanted = {n for n in range(-20000, 20000) if n % 7 == 0}
+    assert wanted <= got and len(got - wanted) < 100
+    assert copy_groups.possibly_among(texts, nodes.limit(0)).isEmpty()
