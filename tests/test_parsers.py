@@ -6,7 +6,7 @@ deliberately truncated."""
 import os
 
 from rollcall.sources.candidate_json import parse_candidate_files
-from rollcall.sources.registry_csv import parse_registry_files
+from rollcall.sources.registry_csv import parse_registry_files, physical_lines, records
 
 FIELDS = 16
 
@@ -71,6 +71,18 @@ def test_registry_export_reads_alike_in_any_splits(spark, scratch):
         spark.conf.set(setting, before)
 
 
+def test_registry_records_are_glued_across_pieces(spark, scratch):
+    path = os.path.join(scratch, "scoli.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write('a\n"b\nb\nb\nb\nb\nb\nb"\n\nc,"d\nd"\ne\n')
+    found = records(physical_lines(spark, path), piece_lines=2).select("line_no", "text")
+    assert {tuple(r) for r in found.collect()} == {
+        (1, "a"), (2, '"b\nb\nb\nb\nb\nb\nb"'), (9, ""), (10, 'c,"d\nd"'), (12, "e")}
+    # Every window is bounded, whatever the size of the file.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert all("piece" in line for line in plan.splitlines() if "row_number()" in line)
+
+
 def test_candidate_json_rejects_malformed_files(spark, scratch):
     folder = os.path.join(scratch, "2023")
     os.makedirs(folder)
