@@ -98,6 +98,10 @@ def test_rank_ranges(spark):
     run = lambda rows: {r["school_id"]: (r["rank_low"], r["rank_high"]) for r in school_rank_ranges(
         league, spark.createDataFrame(rows, COUNTS), spark.createDataFrame(schools, SCHOOLS)).collect()}
     assert run(counts) == {1: (1, 2), 2: (1, 2), 3: (3, 3), 4: (1, 1)}
+    # Draws dealt to many blocks give the same points.
+    blocks = school_rank_ranges(league, spark.createDataFrame(counts, COUNTS), spark.createDataFrame(schools, SCHOOLS),
+                                held_places=100)
+    assert {r["school_id"]: (r["rank_low"], r["rank_high"]) for r in blocks.collect()} == run(counts)
     # Without differences within schools nothing is left to chance, and equal means share a rank.
     same = [(2024, "X", code, cents, 100) for code, cents in [(1, 800), (2, 800), (3, 400), (4, 500)]]
     assert run(same) == {1: (1, 1), 2: (1, 1), 3: (3, 3), 4: (1, 1)}
