@@ -84,3 +84,9 @@ def test_registry_load_reads_no_candidates_and_an_edition_stores_their_state(spa
     assert not {"candidate_state", "clean", "counts"} & set(data.__dict__)
     edition.ingest_year()
     assert "candidates.parquet" not in plan_text(data.candidate_state) + plan_text(data.clean)
+
+
+def test_candidate_records_are_shuffled_once_before_they_are_aggregated(spark):
+    plan = plan_text(cand.candidate_state(read_table(spark, tables_dir("sf0.001"), "candidates")))
+    assert plan.count("Exchange") == 1
+    assert plan.rindex("Aggregate") < plan.index("Exchange")  # the plan's last steps come first
