@@ -90,3 +90,9 @@ def test_candidate_records_are_shuffled_once_before_they_are_aggregated(spark):
     plan = plan_text(cand.candidate_state(read_table(spark, tables_dir("sf0.001"), "candidates")))
     assert plan.count("Exchange") == 1
     assert plan.rindex("Aggregate") < plan.index("Exchange")  # the plan's last steps come first
+
+
+def test_subject_means_add_up_marks_before_the_shuffle(spark, data):
+    plan = plan_text(ana.subject_means(data.clean, data.schools, data.expanded))
+    counted = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "subject" in line]
+    assert counted and not any("cents" in line for line in counted)
