@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.operators.candidates import clean_from_state
+from rollcall.operators.candidates import clean_from_state, merge_states
 from rollcall.operators.schools import COUNT_KEY, score_cents
 
 DELTA_SCHEMA = "year int, county string, school_id long, cents long, cnt long"
@@ -21,14 +21,15 @@ KEY = ["year", "name"]
 
 
 def score_count_deltas(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Changes of the score counts by a batch, from the states of earlier batches and its own."""
-    states = (earlier.join(arrived.select(*KEY), KEY, "left_semi").withColumn("old", F.lit(True))
-              .unionByName(arrived.withColumn("old", F.lit(False))))
-    merged = states.groupBy(*KEY).agg(
-        F.struct(F.lit(1).alias("sign"), F.max("hi").alias("hi"), F.min("lo").alias("lo")).alias("now"),
-        F.struct(F.lit(-1).alias("sign"), F.max(F.when(F.col("old"), F.col("hi"))).alias("hi"),
-                 F.min(F.when(F.col("old"), F.col("lo"))).alias("lo")).alias("before"))
-    sides = merged.select(*KEY, F.inline(F.array("now", "before"))).where(F.col("hi").isNotNull())
+    """Changes of the score counts by a batch, from the states of earlier batches and its own.
+
+    ``arrived`` has one row for each candidate; ``earlier`` may have several.
+    """
+    stored = merge_states(earlier.join(arrived.select(*KEY), KEY, "left_semi")).select(
+        *KEY, F.col("hi").alias("old_hi"), F.col("lo").alias("old_lo"))
+    now = F.struct(F.lit(1).alias("sign"), F.greatest("hi", "old_hi").alias("hi"), F.least("lo", "old_lo").alias("lo"))
+    before = F.struct(F.lit(-1).alias("sign"), F.col("old_hi").alias("hi"), F.col("old_lo").alias("lo"))
+    sides = arrived.join(stored, KEY, "left").select(*KEY, F.inline(F.array(now, before))).where(F.col("hi").isNotNull())
     return (score_cents(clean_from_state(sides, "sign"), "sign")
             .groupBy(*COUNT_KEY).agg(F.sum("sign").alias("cnt")).where(F.col("cnt") != 0))
 

@@ -21,7 +21,8 @@ from rollcall.operators.candidates import candidate_state, merge_states
 from rollcall.plans import hierarchy as hier
 from rollcall.plans.exam import ExamData
 from rollcall.session import materialize
-from rollcall.sources.store import replace_years
+from rollcall.sources.reports import REPORT_SCHEMA
+from rollcall.sources.store import folder_names, replace_years
 from rollcall.streaming.candidate_state import DELTA_SCHEMA, fold_deltas, score_count_deltas
 from rollcall.streaming.runs import BatchRuns
 from rollcall.streaming.source import CANDIDATE_SCHEMA, candidate_stream, run_available
@@ -50,17 +51,25 @@ class StreamingHierarchyReport:
         return fold_deltas(self.deltas.all())
 
     def report(self) -> DataFrame:
-        """The report over every record committed so far."""
+        """The report over every record committed so far, as the last batch stored it."""
+        if self.refresh and self._stored_years():
+            return self.spark.read.schema(REPORT_SCHEMA).parquet(self.report_path).select(*hier.REPORT_COLUMNS)
+        return self._report()
+
+    def _stored_years(self) -> list[int]:
+        names = folder_names(self.spark, self.report_path)
+        return [int(name[5:]) for name in names if name.startswith("year=") and name[5:].isdigit()]
+
+    def _report(self) -> DataFrame:
         d = ExamData(self.spark, self.tables_dir)
         d.__dict__["counts"] = materialize(self.counts())
         return hier.hierarchy_report(d.expanded, d.years, d.labels)
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(candidate_state(batch))
+        arrived = self.states.write(batch_id, candidate_state(batch))
         self.deltas.write(batch_id, score_count_deltas(self.states.before(batch_id), arrived))
-        self.states.write(batch_id, arrived)
         if self.refresh:
-            replace_years(self.report(), self.report_path)
+            replace_years(self._report(), self.report_path, years=self._stored_years())
 
     def run(self) -> None:
         stream = candidate_stream(self.spark, self.source, self.file_glob, self.max_files)

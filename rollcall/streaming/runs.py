@@ -32,11 +32,11 @@ class BatchRuns:
         # A stream may skip the number of a batch without rows.
         paths = [p for p in (self._path(*r) for r in runs) if committed(self.spark, p)]
         if not paths:
-            return self.spark.createDataFrame([], self.schema)
+            return self.spark.createDataFrame([], self.schema).limit(0)  # known to be empty, so joins with it cost nothing
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def write(self, batch_id: int, rows: DataFrame) -> None:
-        """Store what a batch brings, and merge the runs that it completes."""
+    def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Store what a batch brings, and merge the runs that it completes; returns the batch's rows as stored."""
         rows.write.mode("overwrite").parquet(self._path(0, batch_id))
         level, size = 1, self.fanout
         while batch_id + 1 >= size:
@@ -45,6 +45,7 @@ class BatchRuns:
                 below = [(level - 1, last * self.fanout + i) for i in range(self.fanout)]
                 self.merge(self._read(below)).write.mode("overwrite").parquet(self._path(level, last))
             level, size = level + 1, size * self.fanout
+        return self._read([(0, batch_id)])
 
     def runs_before(self, batch_id: int) -> list[tuple[int, int]]:
         """The fewest runs that cover all earlier batches, as (level, run)."""

@@ -13,8 +13,10 @@ from rollcall.plans import regional as regi
 from rollcall.plans import reports as rep
 from rollcall.plans.edition import Edition
 from rollcall.plans.exam import ExamData
+from rollcall.session import materialize
 from rollcall.sources.tables import read_table
 from rollcall.streaming.candidate_state import score_count_deltas
+from rollcall.streaming.runs import BatchRuns
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -96,3 +98,10 @@ def test_subject_means_add_up_marks_before_the_shuffle(spark, data):
     plan = plan_text(ana.subject_means(data.clean, data.schools, data.expanded))
     counted = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "subject" in line]
     assert counted and not any("cents" in line for line in counted)
+
+
+def test_first_batch_of_a_stream_is_merged_with_nothing(spark, scratch):
+    arrived = materialize(cand.candidate_state(read_table(spark, tables_dir("sf0.001"), "candidates")))
+    earlier = BatchRuns(spark, scratch, arrived.schema, cand.merge_states).before(0)
+    plan = plan_text(score_count_deltas(earlier, arrived))
+    assert plan.count("Exchange") == 1 and "Join" not in plan  # the score counts alone are shuffled
