@@ -9,6 +9,7 @@ from rollcall.operators import candidates as cand
 from rollcall.plans import analysis as ana
 from rollcall.plans import dashboard as dash
 from rollcall.plans import hierarchy as hier
+from rollcall.plans import standing
 from rollcall.plans import regional as regi
 from rollcall.plans import reports as rep
 from rollcall.plans.edition import Edition
@@ -105,3 +106,16 @@ def test_first_batch_of_a_stream_is_merged_with_nothing(spark, scratch):
     earlier = BatchRuns(spark, scratch, arrived.schema, cand.merge_states).before(0)
     plan = plan_text(score_count_deltas(earlier, arrived))
     assert plan.count("Exchange") == 1 and "Join" not in plan  # the score counts alone are shuffled
+
+
+@pytest.fixture()
+def no_broadcast(spark):
+    """Plans as they are for tables too large to send to every task."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_standing_joins_the_candidates_to_one_large_table(data, no_broadcast):
+    plan = plan_text(standing.candidate_standing(data.clean, data.counts, data.schools))
+    assert plan.count("SortMergeJoin") == 4  # three of them join one row for each school
