@@ -25,13 +25,11 @@ def daily_states(raw: DataFrame) -> DataFrame:
     Columns year, name, day, county and the figures; all figures are 0 while the latest
     records disagree.
     """
-    # The days of a candidate are kept apart by making them part of the name.
-    states = candidate_state(raw.where(F.col("name").isNotNull())
-                             .withColumn("name", F.struct("name", utc_day().alias("day"))))
+    states = candidate_state(raw.withColumn("day", utc_day()), "day")
     score = to_score("hi.mev")
     counts = F.when(state_conflict(), 0).otherwise(1)
     present = F.when(score > 0, counts).otherwise(0)
-    return states.select("year", "name.name", "name.day", F.col("hi.county").alias("county"),
+    return states.select("year", "name", "day", F.col("hi.county").alias("county"),
                          counts.alias("candidates"), present.alias("present"),
                          F.when(present == 1, cents_of(score)).otherwise(0).alias("cents"))
 

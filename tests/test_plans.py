@@ -9,7 +9,7 @@ from rollcall.operators import candidates as cand
 from rollcall.plans import analysis as ana
 from rollcall.plans import dashboard as dash
 from rollcall.plans import hierarchy as hier
-from rollcall.plans import standing
+from rollcall.plans import history, standing
 from rollcall.plans import regional as regi
 from rollcall.plans import reports as rep
 from rollcall.plans.edition import Edition
@@ -119,3 +119,8 @@ def no_broadcast(spark):
 def test_standing_joins_the_candidates_to_one_large_table(data, no_broadcast):
     plan = plan_text(standing.candidate_standing(data.clean, data.counts, data.schools))
     assert plan.count("SortMergeJoin") == 4  # three of them join one row for each school
+
+
+def test_history_shuffles_the_records_once(spark):
+    raw = read_table(spark, tables_dir("sf0.001"), "candidates")
+    assert plan_text(history.daily_changes(history.daily_states(raw))).count("Exchange") == 2  # records, then sums
