@@ -1,11 +1,14 @@
 """Plan shape: no Python in the hot path, no single-partition steps, pushdown."""
 
+import os
+
 import pytest
 from conftest import tables_dir
 from pyspark.sql import functions as F
 
 from rollcall import jobs
 from rollcall.operators import candidates as cand
+from rollcall.operators import merge
 from rollcall.plans import analysis as ana
 from rollcall.plans import dashboard as dash
 from rollcall.plans import hierarchy as hier
@@ -14,7 +17,7 @@ from rollcall.plans import regional as regi
 from rollcall.plans import reports as rep
 from rollcall.plans.edition import Edition
 from rollcall.plans.exam import ExamData
-from rollcall.session import materialize
+from rollcall.session import checkpoint_root, materialize
 from rollcall.sources.tables import read_table
 from rollcall.streaming.candidate_state import score_count_deltas
 from rollcall.streaming.runs import BatchRuns
@@ -124,3 +127,14 @@ def test_standing_joins_the_candidates_to_one_large_table(data, no_broadcast):
 def test_history_shuffles_the_records_once(spark):
     raw = read_table(spark, tables_dir("sf0.001"), "candidates")
     assert plan_text(history.daily_changes(history.daily_states(raw))).count("Exchange") == 2  # records, then sums
+
+
+def test_upsert_stores_the_state_once(spark, scratch):
+    raw = read_table(spark, tables_dir("sf0.001"), "candidates")
+    before = set(os.listdir(checkpoint_root(spark).removeprefix("file:")))
+    late = F.col("year") == 2024
+    store = merge.CandidateStore(spark, scratch)
+    store.load(raw.where(~late))
+    store.merge(raw.where(late), raw)
+    # Only the codes in conflict are stored elsewhere, once for each call.
+    assert len(set(os.listdir(checkpoint_root(spark).removeprefix("file:"))) - before) == 2
