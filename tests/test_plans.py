@@ -138,3 +138,10 @@ def test_upsert_stores_the_state_once(spark, scratch):
     store.merge(raw.where(late), raw)
     # Only the codes in conflict are stored elsewhere, once for each call.
     assert len(set(os.listdir(checkpoint_root(spark).removeprefix("file:"))) - before) == 2
+
+
+def test_records_of_a_file_are_folded_by_the_merge_alone(spark):
+    raw = read_table(spark, tables_dir("sf0.001"), "candidates")
+    assert "Exchange" not in plan_text(cand.record_states(raw))
+    merged, state = cand.merge_states(cand.record_states(raw)), cand.candidate_state(raw)
+    assert merged.count() == state.count() and merged.exceptAll(state).isEmpty()
