@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rollcall import conventions as C
 from rollcall.functions import score_bin
-from rollcall.operators.entities import ENTITY
+from rollcall.operators.entities import ENTITY, per_entity
 from rollcall.operators.stats import (
     bin_aggregates,
     count_aggregates,
@@ -42,7 +42,9 @@ def hierarchy_means(expanded: DataFrame) -> DataFrame:
 
 def score_frequencies(expanded: DataFrame) -> DataFrame:
     """Present candidates per entity and exact score."""
-    return expanded.where(F.col("cents").isNotNull()).select(
+    counts = per_entity(expanded.where(F.col("cents").isNotNull()),
+                        lambda rows, entity: rows.groupBy(*entity, "cents").agg(F.sum("cnt").alias("cnt")))
+    return counts.select(
         *ENTITY, (F.col("cents").cast("decimal(6,0)") / 100).cast("decimal(4,2)").alias("score"),
         F.col("cnt").alias("candidates"))
 
@@ -62,7 +64,8 @@ def pivot_histogram(expanded: DataFrame, years: DataFrame) -> DataFrame:
 
 def top_share(expanded: DataFrame, shares=C.TOP_SHARES, min_rows: int = 1) -> DataFrame:
     """Cutoff and mean of the best p percent of every entity with someone present."""
-    stats = score_statistics(expanded, ENTITY, shares=shares, min_rows=min_rows, with_bins=False)
+    stats = per_entity(expanded, lambda rows, entity: score_statistics(
+        rows, entity, shares=shares, min_rows=min_rows, with_bins=False))
     cols = []
     for p in shares:
         cols += [to_score_double(f"n{p}_c").alias(f"n{p}"), to_score_double(f"m{p}_c").alias(f"m{p}")]

@@ -145,3 +145,10 @@ def test_records_of_a_file_are_folded_by_the_merge_alone(spark):
     assert "Exchange" not in plan_text(cand.record_states(raw))
     merged, state = cand.merge_states(cand.record_states(raw)), cand.candidate_state(raw)
     assert merged.count() == state.count() and merged.exceptAll(state).isEmpty()
+
+
+def test_school_rows_are_shuffled_by_school_alone(data):
+    for name in ("hierarchy_report", "subject_top_share"):
+        keys = [line for line in plan_text(_plans(data)[name]).splitlines() if "Exchange hashpartitioning" in line]
+        assert not any("locality" in k and "school_id" in k and "cents" in k for k in keys), name
+        assert any(k.split("hashpartitioning(")[1].startswith("year") and ", school_id" in k for k in keys), name
