@@ -28,7 +28,8 @@ def appeal_outcomes_by_school(state: DataFrame, schools: DataFrame) -> DataFrame
         sums += [F.count_if(test).alias(f"{subject}_{name}") for name, test in zip(
             OUTCOMES, (filed, filed & (final != 0) & (final != initial), filed & (final != 0) & (final > initial)),
             strict=True)]
-    by_school = clean_from_state(state, "hi").where("school_id IS NOT NULL").groupBy(*KEY).agg(*sums)
+    appealed = F.coalesce(*[F.col(f"hi.{appeal}") for _, _, appeal, _ in C.SUBJECTS]).isNotNull()  # few candidates
+    by_school = clean_from_state(state.where(appealed), "hi").where("school_id IS NOT NULL").groupBy(*KEY).agg(*sums)
     subjects = F.array(*[F.struct(F.lit(s).alias("subject"), *[F.col(f"{s}_{o}").alias(o) for o in OUTCOMES])
                          for s in SUBJECT_NAMES])
     rows = by_school.join(schools.select(*KEY, "name"), KEY).select(*KEY, "name", F.explode(subjects).alias("s")).select(

@@ -12,7 +12,7 @@ from rollcall.operators import merge
 from rollcall.plans import analysis as ana
 from rollcall.plans import dashboard as dash
 from rollcall.plans import hierarchy as hier
-from rollcall.plans import history, standing
+from rollcall.plans import history, outcomes, standing
 from rollcall.plans import regional as regi
 from rollcall.plans import reports as rep
 from rollcall.plans.edition import Edition
@@ -152,3 +152,8 @@ def test_school_rows_are_shuffled_by_school_alone(data):
         keys = [line for line in plan_text(_plans(data)[name]).splitlines() if "Exchange hashpartitioning" in line]
         assert not any("locality" in k and "school_id" in k and "cents" in k for k in keys), name
         assert any(k.split("hashpartitioning(")[1].startswith("year") and ", school_id" in k for k in keys), name
+
+
+def test_only_candidates_with_an_appeal_are_cleaned_for_its_outcome(data):
+    plan = plan_text(outcomes.appeal_outcomes_by_school(data.candidate_state, data.schools))
+    assert "isnotnull(coalesce(hi" in plan
