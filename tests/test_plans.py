@@ -1,6 +1,7 @@
 """Plan shape: no Python in the hot path, no single-partition steps, pushdown."""
 
 import os
+from datetime import datetime
 
 import pytest
 from conftest import tables_dir
@@ -98,6 +99,23 @@ def test_candidate_records_are_shuffled_once_before_they_are_aggregated(spark):
     assert plan.rindex("Aggregate") < plan.index("Exchange")  # the plan's last steps come first
 
 
+def test_candidate_records_are_shuffled_with_packed_marks(spark):
+    plan = plan_text(cand.check_candidate_keys(read_table(spark, tables_dir("sf0.001"), "candidates")))
+    compared = [line for line in plan.splitlines() if "keys=[year" in line and "published_at" in line]
+    assert compared and all("marks" in line and "lmf" not in line for line in compared)
+    assert "REPARTITION_BY_NUM" in plan  # else few tasks get more records than they can sort in memory
+
+
+def test_packed_marks_keep_every_value(spark):
+    marks = [None, 0.0, 0.01, 8.2, 9.99, 10.0, 40.94, 40.95, 8.201, -1.0, 1e30, float("inf")]
+    kinds = "year int, published_at timestamp, name string, source_file string, county string, schoolCode string, "
+    rows = [(2024, datetime(2024, 7, 1), f"{i}-{j}", "a.json", "A", "1", a, b, *[None] * 7, a)
+            for i, a in enumerate(marks) for j, b in enumerate(marks)]
+    raw = spark.createDataFrame(rows, kinds + ", ".join(f"{c} double" for c in cand.PACKED_FIELDS))
+    state = cand.candidate_state(raw).select("name", *[f"hi.{c}" for c in cand.PACKED_FIELDS])
+    assert {tuple(r) for r in state.collect()} == {(r[2], *r[6:]) for r in rows}
+
+
 def test_subject_means_add_up_marks_before_the_shuffle(spark, data):
     plan = plan_text(ana.subject_means(data.clean, data.schools, data.expanded))
     counted = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "subject" in line]
