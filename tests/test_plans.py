@@ -116,6 +116,10 @@ def test_packed_marks_keep_every_value(spark):
     assert {tuple(r) for r in state.collect()} == {(r[2], *r[6:]) for r in rows}
 
 
+def test_subject_marks_are_added_up_once(data):
+    assert "candidates.parquet" not in plan_text(ana.subject_means(data.clean, data.schools, data.expanded))
+
+
 def test_subject_means_add_up_marks_before_the_shuffle(spark, data):
     plan = plan_text(ana.subject_means(data.clean, data.schools, data.expanded))
     counted = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "subject" in line]
