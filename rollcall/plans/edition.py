@@ -16,7 +16,7 @@ tables and leaves other years alone.
     hierarchy_report/       the report (Parquet) and hierarchy_report_json/
     regional_report/        the regional report
     safe_report/            results without figures that give away a pupil's score
-    place_pages/            one JSON object for each place, linked to parent and children
+    place_pages/            one JSON object for each place, linked to parent and children (gzip)
     score_conversion/       scores of every edition on the scale of the latest
 """
 
@@ -120,7 +120,7 @@ class Edition:
         """Write the page of every place, and return their folder."""
         d = self.data
         pages.export_pages(pages.place_pages(self.hierarchy_report(), pages.school_localities(d.enriched_counts)),
-                           self.path("place_pages"))
+                           self.path("place_pages"), compression="gzip")
         return self.path("place_pages")
 
     def score_conversion(self) -> DataFrame:

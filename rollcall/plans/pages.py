@@ -44,33 +44,46 @@ def place_pages(report: DataFrame, localities: DataFrame) -> DataFrame:
     level = F.col("level")
     half = (level <= C.LEVEL_COUNTY) & F.contains("key", F.lit(":"))
     rows = report.where(~half).select(*ENTITY, F.struct(*[c for c in REPORT_COLUMNS if c != "year"]).alias("report"))
-    schools = localities.withColumn("level", F.lit(C.LEVEL_SCHOOL))
-    above = (F.when(level == C.LEVEL_COUNTY, F.lit(C.COUNTRY_KEY))
-             .when(level == C.LEVEL_LOCALITY, F.substring_index("key", ":", 1))
-             .when(level == C.LEVEL_SCHOOL, F.col("locality_key")))
-    places = rows.join(schools, ENTITY, "left").select(*ENTITY, "report", above.alias("above"))
-
-    # From each place up to the country, one level with each join.
-    paths = places.withColumn("path", F.array("report"))
-    for step in range(1, C.LEVEL_SCHOOL + 1):
-        upper = places.select("year", (level + step).alias("level"), F.col("key").alias("above"),
-                              F.col("report").alias("upper"), F.col("above").alias("next"))
-        path = F.when(F.col("upper").isNotNull(), F.concat(F.array("upper"), "path")).otherwise(F.col("path"))
-        paths = paths.join(upper, ["year", "level", "above"], "left").select(
-            *ENTITY, "report", F.col("next").alias("above"), path.alias("path"))
-
+    above = {C.LEVEL_COUNTRY: F.lit(None).cast("string"), C.LEVEL_COUNTY: F.lit(C.COUNTRY_KEY),
+             C.LEVEL_LOCALITY: F.substring_index("key", ":", 1), C.LEVEL_SCHOOL: F.col("locality_key")}
     best_first = F.array_sort(F.collect_list(F.struct((-F.col("report.mean")).alias("order"), F.col("report.key"), "report")))
-    children = places.where("above IS NOT NULL").groupBy("year", (level - 1).alias("level"), F.col("above").alias("key")).agg(
-        best_first["report"].alias("children"))
+
+    # From the country down, each level takes the paths of the one above: most places are
+    # schools, and they are joined to their locality only.
+    places, paths = {}, {}
+    for step, parent in above.items():
+        found = rows.where(level == step)
+        if step == C.LEVEL_SCHOOL:
+            found = found.join(localities, ["year", "key"], "left")
+        places[step] = found.select(*ENTITY, "report", parent.alias("above"))
+        path = F.array("report")
+        if step == C.LEVEL_COUNTRY:
+            paths[step] = places[step].withColumn("path", path)
+            continue
+        upper = paths[step - 1].select("year", F.col("key").alias("above"), F.col("path").alias("upper"))
+        paths[step] = places[step].join(upper, ["year", "above"], "left").withColumn(
+            "path", F.coalesce(F.concat("upper", path), path)).drop("upper")
+
+    none = F.array().cast(ArrayType(ROW))
+    pages = paths[C.LEVEL_SCHOOL].withColumn("children", none)
+    for step in range(C.LEVEL_SCHOOL):
+        children = places[step + 1].where("above IS NOT NULL").groupBy("year", F.col("above").alias("key")).agg(
+            best_first["report"].alias("children"))
+        pages = pages.unionByName(paths[step].join(children, ["year", "key"], "left").withColumn(
+            "children", F.coalesce("children", none)))
     parent = F.when(F.size("path") > 1, F.element_at("path", -2)["key"])
-    return paths.join(children, ENTITY, "left").select(
-        *ENTITY, parent.alias("parent_key"), "report", "path", F.coalesce("children", F.array().cast(ArrayType(ROW))).alias("children"))
+    return pages.select(*ENTITY, parent.alias("parent_key"), "report", "path", "children")
 
 
-def export_pages(pages: DataFrame, path: str) -> None:
-    """Write one JSON object for each place by year, replacing only the years written."""
+def export_pages(pages: DataFrame, path: str, compression: str = "none") -> None:
+    """Write one JSON object for each place by year, replacing only the years written.
+
+    Report rows come again in the pages of their parents and children, so that
+    ``compression`` (like ``gzip``) makes the files many times smaller.
+    """
     (pages.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("ignoreNullFields", "false").option("encoding", "UTF-8").partitionBy("year").json(path))
+     .option("ignoreNullFields", "false").option("encoding", "UTF-8").option("compression", compression)
+     .partitionBy("year").json(path))
 
 
 def read_links(spark: SparkSession, path: str) -> DataFrame:

@@ -30,3 +30,8 @@ def test_pages_link_places(spark, scratch):
     files = glob.glob(os.path.join(scratch, "year=2024", "*.json"))
     page = next(p for f in files for p in map(json.loads, open(f, encoding="utf-8")) if p["key"] == "A")
     assert page["report"]["mean"] == 7.0 and [c["mean"] for c in page["children"]] == [6.0, 6.0]
+
+    packed = os.path.join(scratch, "packed")
+    export_pages(place_pages(report, school_localities(counts)), packed, compression="gzip")
+    assert glob.glob(os.path.join(packed, "year=2024", "*.json.gz"))
+    assert {r["key"]: (r["parent_key"], r["path"], r["children"]) for r in read_links(spark, packed).collect()} == links
