@@ -116,6 +116,10 @@ def test_packed_marks_keep_every_value(spark):
     assert {tuple(r) for r in state.collect()} == {(r[2], *r[6:]) for r in rows}
 
 
+def test_report_is_computed_once_for_all_its_checks(spark):
+    assert "Window" not in plan_text(jobs.check_report_invariants(spark, tables_dir("sf0.001")))
+
+
 def test_subject_marks_are_added_up_once(data):
     assert "candidates.parquet" not in plan_text(ana.subject_means(data.clean, data.schools, data.expanded))
 
