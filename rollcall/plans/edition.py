@@ -90,7 +90,7 @@ class Edition:
 
     def ingest_year(self) -> DataFrame:
         """Schools and candidates of the edition, with the checks made before pruning."""
-        d = self.data
+        d = self.data.with_stored_registry()
         self.load_registry()
         self.load_candidates()
         self._write("displaced_schools", sch.find_displaced_schools(

@@ -91,6 +91,7 @@ def test_registry_load_reads_no_candidates_and_an_edition_stores_their_state(spa
     assert not {"candidate_state", "clean", "counts"} & set(data.__dict__)
     edition.ingest_year()
     assert "candidates.parquet" not in plan_text(data.candidate_state) + plan_text(data.clean)
+    assert "registry.parquet" not in plan_text(data.registry_schools) + plan_text(data.corrected_schools)
 
 
 def test_candidate_records_are_shuffled_once_before_they_are_aggregated(spark):
