@@ -26,6 +26,7 @@ import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rollcall.operators import candidates as cand
 from rollcall.operators import registry as reg
@@ -77,16 +78,18 @@ class Edition:
     def load_candidates(self) -> DataFrame:
         """Clean candidates, with the quarantine and the appeal audit beside them.
 
-        The per-candidate state is written once and read by the clean table,
-        the quarantine and every later report, instead of aggregating the
-        records once for each of them.
+        The latest record of each candidate is written once and read by the clean
+        table and the quarantine, instead of aggregating the records for both.
+        Every later report starts from the clean table as it is written.
         """
         d = self.data.with_stored_state()
-        years = self._years_of(d.candidate_state)
+        years = self._years_of(d.latest_records)
         self._write("candidate_quarantine",
-                    cand.quarantine_candidates(d.raw_candidates, d.candidate_state), years)
+                    cand.quarantine_candidates(d.raw_candidates, cand.conflicting_in_latest(d.latest_records)), years)
         self._write("appeal_audit", cand.audit_appeals(d.raw_candidates), years)
-        return self._write("candidates", d.clean, years)
+        table = self._write("candidates", cand.clean_from_latest(d.latest_records), years)
+        d.with_clean(table.where(F.col("year").isin(years)))  # the table may hold years of earlier runs
+        return table
 
     def ingest_year(self) -> DataFrame:
         """Schools and candidates of the edition, with the checks made before pruning."""

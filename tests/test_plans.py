@@ -94,6 +94,32 @@ def test_registry_load_reads_no_candidates_and_an_edition_stores_their_state(spa
     assert "registry.parquet" not in plan_text(data.registry_schools) + plan_text(data.corrected_schools)
 
 
+def test_reports_of_an_edition_read_its_written_candidates_of_the_years_run(spark, scratch):
+    Edition(ExamData(spark, tables_dir("sf0.001")), scratch).load_candidates()
+    records = read_table(spark, tables_dir("sf0.001"), "candidates").where("year = 2024")
+    data = ExamData(spark, tables_dir("sf0.001"), raw_candidates=records)
+    Edition(data, scratch).load_candidates()
+    assert {f.split("/year=")[0] for f in data.clean.inputFiles()} == {f"file://{scratch}/candidates"}
+    assert [r.year for r in data.years.collect()] == [2024]
+
+
+def test_latest_records_hold_the_fields_of_clean_candidates_once(spark):
+    def record(name, day, score, code="1", mark=None):
+        return (2024, datetime(2024, 7, day), name, "a.json", "A", code, score, mark, *[None] * 8)
+
+    raw = spark.createDataFrame(
+        [record("once", 1, 8.2), record("copied", 1, None), record("copied", 1, None), record("corrected", 1, 5.0),
+         record("corrected", 2, 6.0, None, 8.201), record("disputed", 1, 5.0), record("disputed", 1, 6.0)],
+        "year int, published_at timestamp, name string, source_file string, county string, schoolCode string, "
+        + ", ".join(f"{c} double" for c in cand.PACKED_FIELDS))
+    latest = cand.latest_records(raw)
+    assert [r["name"] for r in latest.where("lo IS NOT NULL").collect()] == ["disputed"]
+    state = cand.candidate_state(raw)
+    assert sorted(map(repr, cand.state_of_latest(latest).collect())) == sorted(map(repr, state.collect()))
+    assert sorted(map(repr, cand.clean_from_latest(latest).collect())) == sorted(
+        map(repr, cand.clean_from_state(state).collect()))
+
+
 def test_candidate_records_are_shuffled_once_before_they_are_aggregated(spark):
     plan = plan_text(cand.candidate_state(read_table(spark, tables_dir("sf0.001"), "candidates")))
     assert plan.count("Exchange") == 1
